@@ -1,0 +1,86 @@
+-- Movement table for the report date after the last delivery date, 7-day periods.
+-- DuckDB over the activity table registered as agent_productivity.
+WITH bounds AS (
+  SELECT max(delivery_date) + 1 AS as_of FROM agent_productivity
+),
+cur AS (
+  SELECT project_group_id, project_group_name,
+    count(DISTINCT project_id) AS num_workflows,
+    count(DISTINCT user_employee_code) AS num_agents,
+    sum(total_submission_count) AS num_submissions,
+    sum(total_submission_count) / nullif(avg(avg_submission_duration_minutes), 0) AS submission_rate_mins,
+    avg(first_good_submission_percentage) AS avg_first_good_submission_rate,
+    avg(total_rejection_count / nullif(total_submission_count, 0)) AS avg_rejection_rate,
+    avg(avg_score) AS avg_quality_score,
+    avg(avg_rework_submission_duration_minutes) AS avg_rework_time
+  FROM agent_productivity, bounds
+  WHERE delivery_date BETWEEN as_of - 7 AND as_of - 1
+  GROUP BY 1, 2
+),
+prev AS (
+  SELECT project_group_id, project_group_name,
+    count(DISTINCT project_id) AS num_workflows,
+    count(DISTINCT user_employee_code) AS num_agents,
+    sum(total_submission_count) AS num_submissions,
+    sum(total_submission_count) / nullif(avg(avg_submission_duration_minutes), 0) AS submission_rate_mins,
+    avg(first_good_submission_percentage) AS avg_first_good_submission_rate,
+    avg(total_rejection_count / nullif(total_submission_count, 0)) AS avg_rejection_rate,
+    avg(avg_score) AS avg_quality_score,
+    avg(avg_rework_submission_duration_minutes) AS avg_rework_time
+  FROM agent_productivity, bounds
+  WHERE delivery_date BETWEEN as_of - 14 AND as_of - 8
+  GROUP BY 1, 2
+),
+cmp AS (
+  SELECT a.project_group_id, a.project_group_name,
+    a.num_workflows, b.num_workflows AS num_workflows_prev,
+    a.num_agents, b.num_agents AS num_agents_prev,
+    a.num_submissions, b.num_submissions AS num_submissions_prev,
+    a.submission_rate_mins, b.submission_rate_mins AS submission_rate_mins_prev,
+    a.avg_first_good_submission_rate, b.avg_first_good_submission_rate AS avg_first_good_submission_rate_prev,
+    a.avg_rejection_rate, b.avg_rejection_rate AS avg_rejection_rate_prev,
+    a.avg_quality_score, b.avg_quality_score AS avg_quality_score_prev,
+    a.avg_rework_time, b.avg_rework_time AS avg_rework_time_prev
+  FROM cur a LEFT JOIN prev b
+    ON a.project_group_id = b.project_group_id AND a.project_group_name = b.project_group_name
+),
+mv AS (
+  SELECT *,
+    round_even(CASE WHEN num_workflows_prev = 0 THEN CASE WHEN num_workflows > 0 THEN 'inf'::DOUBLE WHEN num_workflows < 0 THEN '-inf'::DOUBLE END
+      ELSE nullif((num_workflows - num_workflows_prev)::DOUBLE / num_workflows_prev, 'nan'::DOUBLE) END * 100, 0) / 100 + 0.0 AS num_workflows_movt,
+    round_even(CASE WHEN num_agents_prev = 0 THEN CASE WHEN num_agents > 0 THEN 'inf'::DOUBLE WHEN num_agents < 0 THEN '-inf'::DOUBLE END
+      ELSE nullif((num_agents - num_agents_prev)::DOUBLE / num_agents_prev, 'nan'::DOUBLE) END * 100, 0) / 100 + 0.0 AS num_agents_movt,
+    round_even(CASE WHEN num_submissions_prev = 0 THEN CASE WHEN num_submissions > 0 THEN 'inf'::DOUBLE WHEN num_submissions < 0 THEN '-inf'::DOUBLE END
+      ELSE nullif((num_submissions - num_submissions_prev) / num_submissions_prev, 'nan'::DOUBLE) END * 100, 0) / 100 + 0.0 AS num_submissions_movt,
+    round_even(CASE WHEN submission_rate_mins_prev = 0 THEN CASE WHEN submission_rate_mins > 0 THEN 'inf'::DOUBLE WHEN submission_rate_mins < 0 THEN '-inf'::DOUBLE END
+      ELSE nullif((submission_rate_mins - submission_rate_mins_prev) / submission_rate_mins_prev, 'nan'::DOUBLE) END * 100, 0) / 100 + 0.0 AS submission_rate_mins_movt,
+    round_even(CASE WHEN avg_first_good_submission_rate_prev = 0 THEN CASE WHEN avg_first_good_submission_rate > 0 THEN 'inf'::DOUBLE WHEN avg_first_good_submission_rate < 0 THEN '-inf'::DOUBLE END
+      ELSE nullif((avg_first_good_submission_rate - avg_first_good_submission_rate_prev) / avg_first_good_submission_rate_prev, 'nan'::DOUBLE) END * 100, 0) / 100 + 0.0 AS avg_first_good_submission_rate_movt,
+    round_even(CASE WHEN avg_rejection_rate_prev = 0 THEN CASE WHEN avg_rejection_rate > 0 THEN 'inf'::DOUBLE WHEN avg_rejection_rate < 0 THEN '-inf'::DOUBLE END
+      ELSE nullif((avg_rejection_rate - avg_rejection_rate_prev) / avg_rejection_rate_prev, 'nan'::DOUBLE) END * 100, 0) / 100 + 0.0 AS avg_rejection_rate_movt,
+    round_even(CASE WHEN avg_quality_score_prev = 0 THEN CASE WHEN avg_quality_score > 0 THEN 'inf'::DOUBLE WHEN avg_quality_score < 0 THEN '-inf'::DOUBLE END
+      ELSE nullif((avg_quality_score - avg_quality_score_prev) / avg_quality_score_prev, 'nan'::DOUBLE) END * 100, 0) / 100 + 0.0 AS avg_quality_score_movt,
+    round_even(CASE WHEN avg_rework_time_prev = 0 THEN CASE WHEN avg_rework_time > 0 THEN 'inf'::DOUBLE WHEN avg_rework_time < 0 THEN '-inf'::DOUBLE END
+      ELSE nullif((avg_rework_time - avg_rework_time_prev) / avg_rework_time_prev, 'nan'::DOUBLE) END * 100, 0) / 100 + 0.0 AS avg_rework_time_movt
+  FROM cmp
+)
+SELECT project_group_id, project_group_name,
+  num_workflows, num_workflows_prev, num_agents, num_agents_prev,
+  round_even(num_submissions * 100, 0) / 100 + 0.0 AS num_submissions,
+  round_even(num_submissions_prev * 100, 0) / 100 + 0.0 AS num_submissions_prev,
+  round_even(submission_rate_mins * 100, 0) / 100 + 0.0 AS submission_rate_mins,
+  round_even(submission_rate_mins_prev * 100, 0) / 100 + 0.0 AS submission_rate_mins_prev,
+  round_even(avg_first_good_submission_rate * 100, 0) / 100 + 0.0 AS avg_first_good_submission_rate,
+  round_even(avg_first_good_submission_rate_prev * 100, 0) / 100 + 0.0 AS avg_first_good_submission_rate_prev,
+  round_even(avg_rejection_rate * 100, 0) / 100 + 0.0 AS avg_rejection_rate,
+  round_even(avg_rejection_rate_prev * 100, 0) / 100 + 0.0 AS avg_rejection_rate_prev,
+  round_even(avg_quality_score * 100, 0) / 100 + 0.0 AS avg_quality_score,
+  round_even(avg_quality_score_prev * 100, 0) / 100 + 0.0 AS avg_quality_score_prev,
+  round_even(avg_rework_time * 100, 0) / 100 + 0.0 AS avg_rework_time,
+  round_even(avg_rework_time_prev * 100, 0) / 100 + 0.0 AS avg_rework_time_prev,
+  num_workflows_movt, num_agents_movt, num_submissions_movt, submission_rate_mins_movt,
+  avg_first_good_submission_rate_movt, avg_rejection_rate_movt, avg_quality_score_movt, avg_rework_time_movt,
+  coalesce(num_workflows_movt, num_agents_movt, num_submissions_movt, submission_rate_mins_movt,
+    avg_first_good_submission_rate_movt, avg_rejection_rate_movt, avg_quality_score_movt,
+    avg_rework_time_movt) IS NULL AS is_missing
+FROM mv
