@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
 from periodshift.functions.change import relative_change, round_half_even
 from periodshift.functions.metrics import Metric
@@ -40,3 +41,14 @@ def add_movements(comparison: DataFrame, metrics: Sequence[Metric],
 def drop_all_missing(movement: DataFrame) -> DataFrame:
     """Rows with at least one movement; a single one keeps a row."""
     return movement.where(~F.col(IS_MISSING))
+
+
+def movement_schema(key_fields: Sequence[StructField], metrics: Sequence[Metric]) -> StructType:
+    """Schema of a movement table with the given leading key fields."""
+    fields = list(key_fields)
+    for m in metrics:
+        kind = LongType() if m.is_count else DoubleType()
+        fields += [StructField(m.name, kind), StructField(m.prev, kind)]
+    fields += [StructField(m.movt, DoubleType()) for m in metrics]
+    fields.append(StructField(IS_MISSING, BooleanType()))
+    return StructType(fields)

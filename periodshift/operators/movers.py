@@ -122,15 +122,19 @@ def metric_ranks(candidates: DataFrame, keys: Sequence[str], by: Sequence[str] =
 def movement_distribution(detail: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per metric: rows, candidates, and how many rose, fell, held or jumped."""
     movt = F.col("movt")
-    finite = movt.isNotNull() & ~F.isnan(movt) & (F.abs(movt) != F.lit(float("inf")))
-    return detail.groupBy(*by, "metric").agg(
+    kind = (F.when(movt.isNull(), F.lit("missing"))
+            .when(movt == F.lit(float("inf")), F.lit("up_infinite"))
+            .when(movt == F.lit(float("-inf")), F.lit("down_infinite"))
+            .when(movt > 0, F.lit("increases"))
+            .when(movt < 0, F.lit("decreases"))
+            .otherwise(F.lit("unchanged")))
+    kinds = ["increases", "decreases", "unchanged", "up_infinite", "down_infinite"]
+    tagged = detail.select(*by, "metric", kind.alias("_kind"))
+    return tagged.groupBy(*by, "metric").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count(movt).alias("candidates"),
-        F.count_if(finite & (movt > 0)).alias("increases"),
-        F.count_if(finite & (movt < 0)).alias("decreases"),
-        F.count_if(movt == 0).alias("unchanged"),
-        F.count_if(movt == F.lit(float("inf"))).alias("up_infinite"),
-        F.count_if(movt == F.lit(float("-inf"))).alias("down_infinite"))
+        F.sum(F.when(F.col("_kind") != "missing", 1).otherwise(0)).cast("bigint").alias("candidates"),
+        *[F.sum(F.when(F.col("_kind") == k, 1).otherwise(0)).cast("bigint").alias(k)
+          for k in kinds])
 
 
 def movement_quantiles(candidates: DataFrame, probabilities: Sequence[float] = (0.25, 0.5, 0.75),

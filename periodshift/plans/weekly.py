@@ -18,6 +18,7 @@ from periodshift.functions.metrics import Metric, approximate_counts, productivi
 from periodshift.operators import counts as count_ops
 from periodshift.operators import movers, summary
 from periodshift.operators.movement import add_movements, drop_all_missing
+from periodshift.operators.payload import build_payload
 from periodshift.schemas import PROJECT_KEYS
 from periodshift.sources.tables import latest_report_date, read_activity
 
@@ -55,23 +56,12 @@ def detail_of(activity: DataFrame, bounds: PeriodBounds,
 def payload_of(activity: DataFrame, bounds: PeriodBounds,
                movement: DataFrame | None = None) -> DataFrame:
     """The report payload: each metric's top and bottom mover with its label,
-    the all-time headline counts and the four period labels.
-
-    The headline counts are a one-row global aggregate attached as a scalar
-    subquery, so no join is needed.
-    """
+    the all-time headline counts and the four period labels."""
     metrics = productivity_metrics()
     if movement is None:
         movement = movement_of(activity, bounds, PROJECT_KEYS, metrics)
-    detail = movers.metric_detail(movement, PROJECT_KEYS, metrics)
-    top = movers.top_movers(movers.metric_candidates(detail), PROJECT_KEYS)
-    rows = movers.label_metrics(movers.movers_long(top, PROJECT_KEYS), metrics)
-    headline = count_ops.headline_counts(activity)
-    packed = headline.select(F.struct(*headline.columns).alias("c")).scalar()
-    return rows.select(
-        "metric", "label", "direction", *PROJECT_KEYS, *movers.VALUE_FIELDS,
-        *[packed.getField(n).alias(n) for n, _ in count_ops.HEADLINE_ENTITIES],
-        *bounds.label_columns())
+    return build_payload(movement, count_ops.headline_counts(activity), PROJECT_KEYS, metrics,
+                         F.lit(bounds.as_of), F.lit(bounds.days))
 
 
 # Plans: (spark, tables_dir, ...) -> DataFrame.

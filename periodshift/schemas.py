@@ -47,3 +47,14 @@ TRIGGER_SCHEMA = StructType([
 
 # The grouping of the weekly report: one row per project id and name.
 PROJECT_KEYS = ["project_group_id", "project_group_name"]
+
+PROJECT_KEY_FIELDS = [StructField("project_group_id", LongType()),
+                      StructField("project_group_name", StringType())]
+
+DETAIL_SCHEMA = StructType([
+    *PROJECT_KEY_FIELDS,
+    StructField("metric", StringType()),
+    StructField("current_week_value", DoubleType()),
+    StructField("previous_week_value", DoubleType()),
+    StructField("movt", DoubleType()),
+])
