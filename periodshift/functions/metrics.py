@@ -29,13 +29,16 @@ class Metric:
 
     ``build`` receives a function from input column name to column and
     returns the aggregate. ``is_count`` marks whole-number metrics, which
-    stay ``bigint`` and are never rounded.
+    stay ``bigint`` and are never rounded. ``distinct_of`` names the column
+    a distinct-count metric counts; streaming jobs keep those as sets of
+    seen values, since a streaming aggregation cannot count distinct.
     """
 
     name: str
     label: str
     build: Callable[[Masked], Column]
     is_count: bool = False
+    distinct_of: str | None = None
 
     def aggregate(self, value: Masked = plain) -> Column:
         return self.build(value)
@@ -80,9 +83,11 @@ def productivity_metrics() -> list[Metric]:
     lab = PRODUCTIVITY_LABELS
     return [
         Metric("num_workflows", lab["num_workflows"],
-               lambda v: F.count_distinct(v("project_id")), is_count=True),
+               lambda v: F.count_distinct(v("project_id")), is_count=True,
+               distinct_of="project_id"),
         Metric("num_agents", lab["num_agents"],
-               lambda v: F.count_distinct(v("user_employee_code")), is_count=True),
+               lambda v: F.count_distinct(v("user_employee_code")), is_count=True,
+               distinct_of="user_employee_code"),
         Metric("num_submissions", lab["num_submissions"],
                lambda v: F.sum(v("total_submission_count"))),
         Metric("submission_rate_mins", lab["submission_rate_mins"], _ratio_of_aggregates),
@@ -104,11 +109,10 @@ def approximate_counts(metrics: Sequence[Metric], lg_config_k: int = 14) -> list
     and small counts come out exact because the sketch keeps the values
     themselves until it fills.
     """
-    columns = {"num_workflows": "project_id", "num_agents": "user_employee_code"}
     out = []
     for m in metrics:
-        if m.name in columns:
-            source = columns[m.name]
+        if m.distinct_of:
+            source = m.distinct_of
             out.append(Metric(
                 m.name, m.label,
                 lambda v, s=source: F.hll_sketch_estimate(F.hll_sketch_agg(v(s), lg_config_k)),
