@@ -23,15 +23,18 @@ def metric_detail(movement: DataFrame, keys: Sequence[str], metrics: Sequence[Me
                   by: Sequence[str] = ()) -> DataFrame:
     """One row per group and metric: current, previous and movement as doubles.
 
-    Rows with a NULL movement and all-missing rows are kept.
+    Rows with a NULL movement and all-missing rows are kept. The rows come
+    from ``inline`` over an array of one struct per metric, whose element
+    type keeps every field nullable (``unpivot`` would take the first
+    metric's struct type, where a count is never NULL).
     """
-    packed = movement.select(*by, *keys, *[
-        F.struct(F.col(m.name).cast("double").alias("current_week_value"),
+    per_metric = F.array(*[
+        F.struct(F.lit(m.name).alias("metric"),
+                 F.col(m.name).cast("double").alias("current_week_value"),
                  F.col(m.prev).cast("double").alias("previous_week_value"),
-                 F.col(m.movt).cast("double").alias("movt")).alias(m.name)
+                 F.col(m.movt).cast("double").alias("movt"))
         for m in metrics])
-    long = packed.unpivot([*by, *keys], [m.name for m in metrics], "metric", "_v")
-    return long.select(*by, *keys, "metric", *[F.col(f"_v.{f}").alias(f) for f in VALUE_FIELDS])
+    return movement.select(*by, *keys, F.inline(per_metric))
 
 
 def metric_candidates(detail: DataFrame) -> DataFrame:
