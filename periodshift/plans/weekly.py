@@ -209,3 +209,11 @@ def approx_period_summary(spark: SparkSession, tables_dir: str, as_of=None,
     return summary.summarise_period(activity, PROJECT_KEYS,
                                     approximate_counts(productivity_metrics()),
                                     b.current_start, b.current_end)
+
+
+def workflow_top_movers(spark: SparkSession, tables_dir: str, as_of=None,
+                        days: int = 7) -> DataFrame:
+    """Per metric, the workflow with the highest and the lowest movement."""
+    activity, b = _inputs(spark, tables_dir, as_of, days)
+    cands = movers.metric_candidates(detail_of(activity, b, WORKFLOW_KEYS))
+    return movers.top_movers(cands, WORKFLOW_KEYS)
