@@ -1,9 +1,9 @@
 """Per-group metrics for one period and for two adjacent periods.
 
-Two periods come from **one scan and one grouping**: every row of both
-periods is read once, tagged current or previous, and each metric is
-aggregated twice over inputs masked to one period. That replaces the
-classic shape (aggregate each period, then left-join the two) which reads
+Two periods come from **one scan**: every row of both periods is read
+once, tagged current or previous, and grouped on (keys, period); the small
+per-period result is then pivoted to one row per key. That replaces the
+classic shape (aggregate each period, then left-join the two), which reads
 the table twice and adds a join; the join semantics are kept exactly:
 
 * a group is reported when it has rows in the current period;
@@ -12,10 +12,10 @@ the table twice and adds a join; the join semantics are kept exactly:
   is NULL, counts included, as a failed left join leaves it;
 * a group with only previous rows is not reported (see ``departed_groups``).
 
-Grouping is on the report keys, so the result is hash-partitioned on them.
 Distinct counts use Spark's distinct-aggregate rewrite: rows are expanded
-per distinct column, combined map-side, and shuffled on (key, value), so a
-hot key is spread over its distinct values rather than sent to one task.
+once per distinct column (three times here), combined map-side, and
+shuffled on (key, period, value), so a hot key is spread over its distinct
+values rather than sent to one task. The pivot moves two rows per key.
 
 Many report dates at once (backfills, triggered runs) use the same shape:
 each row is matched to the requests whose periods contain its date through
@@ -50,17 +50,25 @@ def summarise_period(activity: DataFrame, keys: Sequence[str], metrics: Sequence
     return rows.groupBy(*keys).agg(*[m.aggregate().alias(m.name + suffix) for m in metrics])
 
 
-def _two_period_aggregates(metrics: Sequence[Metric], is_current: Column) -> list[Column]:
-    def current(name: str) -> Column:
-        return F.when(is_current, F.col(name))
+def _per_period(rows: DataFrame, group_cols: Sequence[str], metrics: Sequence[Metric]) -> DataFrame:
+    """Row count and metrics per group and period (``_is_current`` true or false)."""
+    return rows.groupBy(*group_cols, _IS_CURRENT).agg(
+        F.count(F.lit(1)).alias("_rows"), *[m.aggregate().alias(m.name) for m in metrics])
 
-    def previous(name: str) -> Column:
-        return F.when(~is_current, F.col(name))
 
-    return [F.count_if(is_current).alias(CURRENT_ROWS),
-            F.count_if(~is_current).alias(PREVIOUS_ROWS),
-            *[m.aggregate(current).alias(m.name) for m in metrics],
-            *[m.aggregate(previous).alias(m.prev) for m in metrics]]
+def _pivot_periods(per_period: DataFrame, group_cols: Sequence[str],
+                   metrics: Sequence[Metric]) -> DataFrame:
+    """One row per group: each period's row count, metrics and ``_prev`` metrics.
+
+    Each group has at most one row per period, so ``max`` just picks it.
+    """
+    cur = F.col(_IS_CURRENT)
+    prev = ~cur
+    return per_period.groupBy(*group_cols).agg(
+        F.coalesce(F.max(F.when(cur, F.col("_rows"))), F.lit(0)).alias(CURRENT_ROWS),
+        F.coalesce(F.max(F.when(prev, F.col("_rows"))), F.lit(0)).alias(PREVIOUS_ROWS),
+        *[F.max(F.when(cur, F.col(m.name))).alias(m.name) for m in metrics],
+        *[F.max(F.when(prev, F.col(m.name))).alias(m.prev) for m in metrics])
 
 
 def summarise_two_periods(activity: DataFrame, keys: Sequence[str], metrics: Sequence[Metric],
@@ -73,7 +81,35 @@ def summarise_two_periods(activity: DataFrame, keys: Sequence[str], metrics: Seq
     rows = (activity
             .where(d.between(F.lit(bounds.previous_start), F.lit(bounds.current_end)))
             .withColumn(_IS_CURRENT, d >= F.lit(bounds.current_start)))
-    return rows.groupBy(*keys).agg(*_two_period_aggregates(metrics, F.col(_IS_CURRENT)))
+    return _pivot_periods(_per_period(rows, keys, metrics), keys, metrics)
+
+
+def summarise_weekly_windows(activity: DataFrame, keys: Sequence[str], metrics: Sequence[Metric],
+                             last_as_of: dt.date, report_dates: int, days: int = 7,
+                             date_col: str = "delivery_date") -> DataFrame:
+    """``summarise_two_periods`` for ``report_dates`` report dates ``days`` apart,
+    ending at ``last_as_of``, with ``as_of`` as the first column.
+
+    When report dates are one period apart, a report date's current period
+    is the next one's previous period. Each row is therefore aggregated once,
+    into its period window, and each window's summary is used twice: as the
+    current period of one report date and the previous period of the next.
+    """
+    d = F.col(date_col)
+    first = last_as_of - dt.timedelta(days=days * (report_dates + 1))
+    window = F.floor((F.datediff(F.lit(last_as_of), d) - 1) / F.lit(days)).cast("int")
+    rows = (activity.where(d.between(F.lit(first), F.lit(last_as_of - dt.timedelta(days=1))))
+            .withColumn("_window", window)
+            .withColumn(_IS_CURRENT, F.lit(True)))
+    per_window = _per_period(rows, ["_window", *keys], metrics).drop(_IS_CURRENT)
+    roles = F.array(
+        F.struct(F.col("_window").alias("_report"), F.lit(True).alias(_IS_CURRENT)),
+        F.struct((F.col("_window") - 1).alias("_report"), F.lit(False).alias(_IS_CURRENT)))
+    both = (per_window.select("*", F.inline(roles)).drop("_window")
+            .where(F.col("_report").between(0, report_dates - 1))
+            .withColumn("as_of", F.date_sub(F.lit(last_as_of), F.col("_report") * days))
+            .drop("_report"))
+    return _pivot_periods(both, ["as_of", *keys], metrics)
 
 
 def request_days(requests: DataFrame) -> DataFrame:
@@ -93,21 +129,19 @@ def summarise_two_periods_for_requests(activity: DataFrame, requests_by_day: Dat
                                        keys: Sequence[str], metrics: Sequence[Metric],
                                        date_col: str = "delivery_date",
                                        date_range: tuple[dt.date, dt.date] | None = None) -> DataFrame:
-    """``summarise_two_periods`` for many report dates in one pass.
+    """``summarise_two_periods`` for many (as_of, period_days) requests in one pass.
 
     ``requests_by_day`` comes from ``request_days``; the caller decides
     whether to broadcast it (it is small and its size is known). Each
-    activity row joins the requests that cover its date, so with weekly
-    report dates and seven-day periods a row is counted twice: once as
-    current and once as previous. ``date_range`` (first and last covered
-    date) is pushed into the scan.
+    activity row joins the requests that cover its date. ``date_range``
+    (first and last covered date) is pushed into the scan.
     """
     rows = activity
     if date_range is not None:
         rows = rows.where(F.col(date_col).between(F.lit(date_range[0]), F.lit(date_range[1])))
     joined = rows.join(requests_by_day, F.col(date_col) == F.col("_day"), "inner")
-    return (joined.groupBy("as_of", "period_days", *keys)
-            .agg(*_two_period_aggregates(metrics, F.col(_IS_CURRENT))))
+    group = ["as_of", "period_days", *keys]
+    return _pivot_periods(_per_period(joined, group, metrics), group, metrics)
 
 
 def _all_keys_present(keys: Sequence[str]) -> Column:

@@ -20,6 +20,7 @@ from periodshift.operators import movers, summary
 from periodshift.operators.movement import add_movements, drop_all_missing
 from periodshift.operators.payload import build_payload
 from periodshift.schemas import PROJECT_KEYS
+from periodshift.session import ensure_checkpoint_dir
 from periodshift.sources.tables import latest_report_date, read_activity
 
 AGENT_KEYS = ["user_employee_code"]
@@ -180,8 +181,15 @@ def agent_top_movers(spark: SparkSession, tables_dir: str, as_of=None, days: int
 
 
 def metric_ranks(spark: SparkSession, tables_dir: str, as_of=None, days: int = 7) -> DataFrame:
-    """Every candidate's rank on its metric, from the top and from the bottom."""
-    return movers.metric_ranks(metric_candidates(spark, tables_dir, as_of, days), PROJECT_KEYS)
+    """Every candidate's rank on its metric, from the top and from the bottom.
+
+    The ranks are counted on a histogram of movements and joined back to
+    the candidates; the candidates are checkpointed first so both sides read
+    them instead of aggregating the activity twice.
+    """
+    ensure_checkpoint_dir(spark)
+    candidates = metric_candidates(spark, tables_dir, as_of, days).checkpoint(eager=True)
+    return movers.metric_ranks(candidates, PROJECT_KEYS)
 
 
 def movement_distribution(spark: SparkSession, tables_dir: str, as_of=None,

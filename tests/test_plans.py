@@ -1,6 +1,11 @@
 """Physical plans: filters reach the scan, no Python in the plans, few shuffles."""
 
+import datetime as dt
+import re
+
 from periodshift.plans import checks, history, weekly
+from periodshift.plans.requests import movement_for_requests, requests_frame
+from periodshift.sources.tables import read_activity
 
 
 def _plan(df) -> str:
@@ -17,10 +22,12 @@ def test_scan_reads_only_used_columns(spark, sf001):
     assert "loaded_at" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_movement_table_has_two_shuffles_and_no_join(spark, sf001):
+def test_movement_table_has_no_join(spark, sf001):
     plan = _plan(weekly.movement_table(spark, sf001))
-    assert plan.count("Exchange hashpartitioning") == 2
+    # (key, period, value) for the distinct counts, (key, period), then the pivot on key.
+    assert plan.count("Exchange hashpartitioning") == 3
     assert "Join" not in plan
+    assert plan.count("FileScan") == 1
 
 
 def test_no_python_evaluation_anywhere(spark, sf001):
@@ -38,6 +45,29 @@ def test_top_five_limits_rows_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_backfill_joins_a_broadcast_request_table(spark, sf001):
-    plan = _plan(history.payload_backfill_weekly(spark, sf001))
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+def test_backfill_reads_the_activity_once_for_every_report_date(spark, sf001):
+    plan = _plan(history.report_backfill_weekly(spark, sf001))
+    assert "Join" not in plan
+
+
+def test_triggered_runs_join_a_broadcast_request_table(spark, sf001):
+    activity = read_activity(spark, sf001)
+    requests = requests_frame(spark, [(dt.date(2025, 12, 29), 7), (dt.date(2025, 12, 1), 28)])
+    plan = _plan(movement_for_requests(activity, requests))
+    assert "BroadcastHashJoin" in plan and plan.count("FileScan parquet") == 1
+
+
+def test_payload_reads_the_history_once_for_its_counts(spark, sf001):
+    plan = _plan(weekly.report_payload(spark, sf001))
+    # One scan for the two periods, one for the all-time counts.
+    assert plan.count("FileScan parquet") == 2
+    assert len(set(re.findall(r"subquery#(\d+)", plan))) == 1
+
+
+def test_every_report_reads_the_activity_once(spark, sf001):
+    for plan_fn in (weekly.movement_table, weekly.top_movers, weekly.top_movers_top5,
+                    weekly.departed_projects, weekly.overall_movement,
+                    history.restated_movements, history.movement_streaks,
+                    history.submission_forecast, checks.renamed_projects):
+        plan = _plan(plan_fn(spark, sf001))
+        assert plan.count("FileScan parquet") == 1, plan_fn.__name__
