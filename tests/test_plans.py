@@ -71,3 +71,9 @@ def test_every_report_reads_the_activity_once(spark, sf001):
                     history.submission_forecast, checks.renamed_projects):
         plan = _plan(plan_fn(spark, sf001))
         assert plan.count("FileScan parquet") == 1, plan_fn.__name__
+
+
+def test_summary_sql_file_reads_the_activity_once(spark, sf001):
+    from periodshift.plans import sql_files
+    plan = _plan(sql_files.summary_sql_with_params(spark, sf001))
+    assert plan.count("FileScan parquet") == 1 and "Join" not in plan
