@@ -18,7 +18,7 @@ from periodshift.functions.metrics import Metric, approximate_counts, productivi
 from periodshift.operators import counts as count_ops
 from periodshift.operators import movers, summary
 from periodshift.operators.movement import add_movements, drop_all_missing
-from periodshift.operators.payload import build_payload
+from periodshift.operators.payload import build_payload, period_label_columns
 from periodshift.schemas import PROJECT_KEYS
 from periodshift.session import ensure_checkpoint_dir
 from periodshift.sources.tables import latest_report_date, read_activity
@@ -225,3 +225,40 @@ def workflow_top_movers(spark: SparkSession, tables_dir: str, as_of=None,
     activity, b = _inputs(spark, tables_dir, as_of, days)
     cands = movers.metric_candidates(detail_of(activity, b, WORKFLOW_KEYS))
     return movers.top_movers(cands, WORKFLOW_KEYS)
+
+
+def scan_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The activity table under its declared 12-column schema."""
+    return read_activity(spark, tables_dir)
+
+
+def filter_current_period(spark: SparkSession, tables_dir: str, as_of=None,
+                          days: int = 7) -> DataFrame:
+    """The activity rows of the current period, every copy kept."""
+    activity, b = _inputs(spark, tables_dir, as_of, days)
+    return activity.where(F.col("delivery_date").between(F.lit(b.current_start),
+                                                         F.lit(b.current_end)))
+
+
+def filter_previous_period(spark: SparkSession, tables_dir: str, as_of=None,
+                           days: int = 7) -> DataFrame:
+    """The activity rows of the previous period, every copy kept."""
+    activity, b = _inputs(spark, tables_dir, as_of, days)
+    return activity.where(F.col("delivery_date").between(F.lit(b.previous_start),
+                                                         F.lit(b.previous_end)))
+
+
+def period_bounds_report(spark: SparkSession, tables_dir: str, as_of=None,
+                         days: int = 7) -> DataFrame:
+    """One row: the report date, the four period boundaries, their report
+    labels and the folder stamp of the report date."""
+    activity, b = _inputs(spark, tables_dir, as_of, days)
+    as_of_col = F.lit(b.as_of)
+    days_col = F.lit(b.days)
+    return spark.range(1).select(
+        as_of_col.alias("as_of"), days_col.cast("int").alias("days"),
+        F.lit(b.current_start).alias("current_start"), F.lit(b.current_end).alias("current_end"),
+        F.lit(b.previous_start).alias("previous_start"),
+        F.lit(b.previous_end).alias("previous_end"),
+        *period_label_columns(as_of_col, days_col),
+        F.date_format(as_of_col, "yyyy_MM_dd").alias("stamp"))
