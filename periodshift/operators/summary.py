@@ -164,11 +164,6 @@ def compare_periods(pair: DataFrame, keys: Sequence[str], metrics: Sequence[Metr
     return pair.where(F.col(CURRENT_ROWS) > 0).select(*cols)
 
 
-def current_summary(pair: DataFrame, keys: Sequence[str], metrics: Sequence[Metric],
-                    by: Sequence[str] = ()) -> DataFrame:
-    return pair.where(F.col(CURRENT_ROWS) > 0).select(*by, *keys, *[m.name for m in metrics])
-
-
 def departed_groups(pair: DataFrame, keys: Sequence[str], metrics: Sequence[Metric],
                     by: Sequence[str] = ()) -> DataFrame:
     """Previous-period groups that no current group matches.

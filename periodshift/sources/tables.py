@@ -47,7 +47,3 @@ def latest_report_date(activity: DataFrame, date_col: str = "delivery_date") ->
     skip it."""
     last = activity.agg(F.max(date_col).alias("last")).first()["last"]
     return None if last is None else last + dt.timedelta(days=1)
-
-
-def first_activity_date(activity: DataFrame, date_col: str = "delivery_date") -> dt.date | None:
-    return activity.agg(F.min(date_col).alias("first")).first()["first"]

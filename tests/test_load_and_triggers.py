@@ -5,6 +5,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from periodshift.operators.quality import flag_rule_breaks, rule_counts
 from periodshift.plans import duckdb_sql
 from periodshift.plans.load import load_validated, read_clean, read_quarantine
 from periodshift.plans.triggered import run_triggered_reports
@@ -29,6 +30,9 @@ def test_clean_plus_quarantine_is_the_input(spark, odd_dir, out_dir):
     both = clean.unionByName(quarantine.select(*ACTIVITY_COLUMNS))
     assert both.exceptAll(activity).count() == 0 and activity.exceptAll(both).count() == 0
     assert quarantine.where(F.size("broken_rules") == 0).count() == 0
+    # The counts observed during the write equal a plain aggregate of the flags.
+    recount = {r["rule"]: r["rows"] for r in rule_counts(flag_rule_breaks(activity)).collect()}
+    assert recount == counts
 
 
 def test_triggered_runs_rerun_skips_completed_requests(spark, sf001, out_dir):
