@@ -77,3 +77,18 @@ def test_summary_sql_file_reads_the_activity_once(spark, sf001):
     from periodshift.plans import sql_files
     plan = _plan(sql_files.summary_sql_with_params(spark, sf001))
     assert plan.count("FileScan parquet") == 1 and "Join" not in plan
+
+
+def test_date_partitioned_table_is_pruned_to_the_two_periods(spark, sf001):
+    import uuid
+
+    from periodshift.session import ensure_checkpoint_dir
+    from tests.compare import assert_same_rows
+    from periodshift.plans import duckdb_sql
+    folder = f"{ensure_checkpoint_dir(spark)}/partitioned-{uuid.uuid4().hex[:10]}"
+    read_activity(spark, sf001).write.partitionBy("delivery_date").parquet(
+        f"{folder}/agent_productivity.parquet")
+    df = weekly.movement_table(spark, folder, as_of="2025-12-29")
+    plan = _plan(df)
+    assert "PartitionFilters: [isnotnull(delivery_date" in plan
+    assert_same_rows(df, sf001, duckdb_sql.MOVEMENT_TABLE)
