@@ -51,12 +51,19 @@ def read_existing(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
         return None
 
 
+def read_existing_table(spark: SparkSession, name: str) -> DataFrame | None:
+    """The catalog table ``name``, or None when it does not exist."""
+    return spark.table(name) if spark.catalog.tableExists(name) else None
+
+
 def write_table(df: DataFrame, path: str, mode: str | None, schema: StructType | None = None,
-                fmt: str = "parquet", partition_by: list[str] | None = None) -> bool:
+                fmt: str = "parquet", partition_by: list[str] | None = None,
+                catalog_table: bool = False) -> bool:
     """Write ``df`` to ``path`` under ``mode``; return whether rows were written.
 
-    Checking for empty input runs the plan up to its first row; pass a
-    checkpointed DataFrame when the plan is costly.
+    With ``catalog_table`` the target is a table name in the session catalog
+    instead of a folder. Checking for empty input runs the plan up to its
+    first row; pass a checkpointed DataFrame when the plan is costly.
     """
     if mode is None:
         raise ValueError("a write mode is required: append, truncate or write_if_empty")
@@ -66,12 +73,17 @@ def write_table(df: DataFrame, path: str, mode: str | None, schema: StructType |
         df = conform_to_schema(df, schema)
     if df.isEmpty():
         return False
+    spark = df.sparkSession
     if mode == "write_if_empty":
-        existing = read_existing(df.sparkSession, path, fmt)
+        existing = (read_existing_table(spark, path) if catalog_table
+                    else read_existing(spark, path, fmt))
         if existing is not None and not existing.isEmpty():
             raise TargetNotEmptyError(f"target already holds rows: {path}")
     writer = df.write.mode(_SPARK_MODES[mode]).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    if catalog_table:
+        writer.saveAsTable(path)
+    else:
+        writer.save(path)
     return True

@@ -66,3 +66,15 @@ def test_csv_round_trip_keeps_awkward_values(spark, folder):
     write_csv(df, folder)
     back = read_csv(spark, folder, df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_catalog_table_modes(spark):
+    name = f"movement_{uuid.uuid4().hex[:8]}"
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    assert write_table(df, name, "write_if_empty", catalog_table=True)
+    with pytest.raises(TargetNotEmptyError):
+        write_table(df, name, "write_if_empty", catalog_table=True)
+    assert write_table(spark.createDataFrame([(3,)], "x int"), name, "truncate", catalog_table=True)
+    assert not write_table(spark.createDataFrame([], "x int"), name, "truncate", catalog_table=True)
+    write_table(df, name, "append", catalog_table=True)
+    assert sorted(r.x for r in spark.table(name).collect()) == [1, 2, 3]
