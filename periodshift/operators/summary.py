@@ -185,5 +185,9 @@ def overall_comparison(activity: DataFrame, metrics: Sequence[Metric], bounds: P
     pair = summarise_two_periods(activity, [], metrics, bounds, date_col)
     cols = []
     for m in metrics:
-        cols += [F.col(m.name), F.col(m.prev)]
+        for name in (m.name, m.prev):
+            # A period with no rows has no per-period row to pivot; its
+            # distinct counts are 0, as counting nothing gives.
+            cols.append(F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)
+                        if m.distinct_of else F.col(name))
     return pair.select(*cols)

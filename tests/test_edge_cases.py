@@ -141,3 +141,20 @@ def test_negative_current_over_zero_base_is_minus_infinity(spark):
     movement = movement_of(spark.createDataFrame(rows, ACTIVITY_SCHEMA),
                            period_bounds("2024-01-29", 7))
     assert movement.first()["num_submissions_movt"] == -INF
+
+
+def test_overall_movement_with_an_empty_previous_period(spark, activity):
+    from periodshift.operators.summary import overall_comparison
+    from periodshift.operators.movement import add_movements
+    metrics = productivity_metrics()
+    # The previous period of 2024-01-22 (8-14 January) holds only one row: drop it.
+    only_later = activity.where(F.col("delivery_date") >= "2024-01-15")
+    row = add_movements(overall_comparison(only_later, metrics, period_bounds("2024-01-22", 7)),
+                        metrics, []).collect()
+    assert len(row) == 1
+    assert row[0]["num_workflows_prev"] == 0 and row[0]["num_agents_prev"] == 0
+    assert row[0]["num_submissions_prev"] is None
+    assert row[0]["num_workflows_movt"] == INF
+    empty = add_movements(overall_comparison(activity, metrics, period_bounds("2023-01-01", 7)),
+                          metrics, []).collect()
+    assert len(empty) == 1 and empty[0]["num_workflows"] == 0 and empty[0]["is_missing"]
