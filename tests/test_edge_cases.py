@@ -12,8 +12,8 @@ from periodshift.operators import movers
 from periodshift.plans.weekly import movement_of
 from periodshift.schemas import ACTIVITY_SCHEMA, PROJECT_KEYS
 
-# project, name, workflow, agent, day, submissions, rejections, duration,
-# first-good %, score, rework. A blank is NULL. The report date is 2024-01-29:
+# Activity rows made up for the test: project, name, workflow, agent, day,
+# submissions, rejections, duration, first-good %, score, rework. A blank is NULL. The report date is 2024-01-29:
 # current period 22-28 January, previous 15-21 January.
 ROWS = """
 1,alpha,10,a,2024-01-22,8,2,2,50,90,1
