@@ -19,6 +19,11 @@ def load_validated(spark: SparkSession, activity: DataFrame, out_dir: str) -> Da
     ``delivery_date``, and ``<out_dir>/status=quarantined`` holds the other
     rows with the rules they break. The per-rule counts are observed during
     that same write, so the input is read once. Repeated rows are kept.
+
+    Before writing, the rows are rebalanced on (status, delivery_date):
+    adaptive execution splits a crowded day over several tasks and merges
+    quiet ones, so each folder gets a few files of the advisory size instead
+    of one small file from every input task.
     """
     rules = [name for name, _ in validation_rules()]
     flagged = flag_rule_breaks(activity)
@@ -29,6 +34,7 @@ def load_validated(spark: SparkSession, activity: DataFrame, out_dir: str) -> Da
         *[F.count_if(F.array_contains("broken_rules", r)).alias(r) for r in rules],
         F.count_if(F.size("broken_rules") == 0).alias("valid"))
     (observed.select(*ACTIVITY_COLUMNS, "broken_rules", status.alias("status"))
+     .hint("rebalance", "status", "delivery_date")
      .write.mode("overwrite").partitionBy("status", "delivery_date").parquet(out_dir))
     counts = observation.get
     return spark.createDataFrame([(r, int(counts[r])) for r in [*rules, "valid"]],
