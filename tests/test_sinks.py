@@ -78,3 +78,17 @@ def test_catalog_table_modes(spark):
     assert not write_table(spark.createDataFrame([], "x int"), name, "truncate", catalog_table=True)
     write_table(df, name, "append", catalog_table=True)
     assert sorted(r.x for r in spark.table(name).collect()) == [1, 2, 3]
+
+
+def test_movement_history_in_a_catalog_table(spark, sf001):
+    from periodshift.functions.dates import period_bounds
+    from periodshift.plans.tables import append_movement_history
+    from periodshift.plans.weekly import movement_table
+    from periodshift.sources.tables import read_activity
+    name = f"history_{uuid.uuid4().hex[:8]}"
+    activity = read_activity(spark, sf001)
+    assert append_movement_history(spark, activity, period_bounds("2025-12-29"), name,
+                                   catalog_table=True)
+    assert spark.table(name).count() == movement_table(spark, sf001, as_of="2025-12-29").count()
+    with pytest.raises(ValueError):
+        append_movement_history(spark, activity, period_bounds("2025-12-29"), name, mode=None)
