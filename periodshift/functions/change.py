@@ -13,17 +13,15 @@ def _null_double() -> Column:
 def relative_change(current: Column, previous: Column) -> Column:
     """``(current - previous) / previous`` with IEEE results for a zero base.
 
-    A zero previous value gives +Infinity or -Infinity by the sign of the
-    current one, and NULL when both are zero. Any NaN, from the inputs or
-    from ``inf - inf``, becomes NULL, so a movement is either a number, an
-    infinity or missing. ANSI division never sees a zero divisor here.
+    A zero previous value gives ``signum(current) * Infinity``: +Infinity or
+    -Infinity by the sign of the current value, and NaN (0 times infinity)
+    when both are zero. Every NaN - that one, ``inf - inf``, or a NaN input -
+    then becomes NULL, so a movement is a number, an infinity or missing.
+    ANSI division never sees a zero divisor here.
     """
     cur = current.cast("double")
     prev = previous.cast("double")
-    change = (F.when(F.isnan(cur) | F.isnan(prev), _null_double())
-              .when(prev == 0, F.when(cur > 0, F.lit(float("inf")))
-                    .when(cur < 0, F.lit(float("-inf")))
-                    .otherwise(_null_double()))
+    change = (F.when(prev == 0, F.signum(cur) * F.lit(float("inf")))
               .otherwise(F.try_divide(cur - prev, prev)))
     return F.nanvl(change, _null_double())
 
