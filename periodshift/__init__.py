@@ -19,6 +19,7 @@ Layout:
 * ``plans`` - whole reports and jobs, each taking a SparkSession and a
   folder of input tables.
 * ``streaming`` - the same reports kept current from a stream of files.
+* ``cli`` - the command line for scheduled runs (``python -m periodshift``).
 """
 
 __version__ = "0.1.0"
