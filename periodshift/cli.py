@@ -53,6 +53,9 @@ def _parser() -> argparse.ArgumentParser:
     w = sub.add_parser("weekly", help="run the weekly report job")
     common(w)
     w.add_argument("--resume", action="store_true", help="keep outputs a stopped run finished")
+    w.add_argument("--stream-counts", default=None,
+                   help="output folder of the headline-count stream; its counts are shown "
+                        "instead of recounting all history")
     common(sub.add_parser("backfill", help="movement table for every past report date"))
     common(sub.add_parser("triggered", help="one run per scheduler request"), dated=False)
     common(sub.add_parser("load", help="validated load of raw activity"), dated=False)
@@ -70,7 +73,12 @@ def main(argv: Sequence[str] | None = None) -> int:
         from periodshift.sources.tables import read_activity
         activity = read_activity(spark, args.tables)
         bounds = weekly.report_bounds(activity, args.as_of, args.days)
-        paths = report_job.run_weekly_report(spark, activity, bounds, args.out, resume=args.resume)
+        headline = None
+        if args.stream_counts:
+            from periodshift.streaming.reports import headline_counts_view
+            headline = headline_counts_view(spark, args.stream_counts)
+        paths = report_job.run_weekly_report(spark, activity, bounds, args.out, resume=args.resume,
+                                             headline=headline)
         for name, path in paths.items():
             print(f"{name}\t{path}")
     elif args.command == "backfill":
