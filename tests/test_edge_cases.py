@@ -158,3 +158,13 @@ def test_overall_movement_with_an_empty_previous_period(spark, activity):
     empty = add_movements(overall_comparison(activity, metrics, period_bounds("2023-01-01", 7)),
                           metrics, []).collect()
     assert len(empty) == 1 and empty[0]["num_workflows"] == 0 and empty[0]["is_missing"]
+
+
+def test_unknown_metric_has_no_label_but_an_error(spark):
+    from periodshift.operators.movers import label_metrics
+    detail = spark.createDataFrame([("num_agents",), ("made_up_metric",)], "metric string")
+    labelled = label_metrics(detail, productivity_metrics())
+    with pytest.raises(Exception, match="unknown metric"):
+        labelled.collect()
+    good = label_metrics(detail.where("metric = 'num_agents'"), productivity_metrics()).first()
+    assert good["label"] == "Number of Agents"
