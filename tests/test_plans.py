@@ -92,3 +92,13 @@ def test_date_partitioned_table_is_pruned_to_the_two_periods(spark, sf001):
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(delivery_date" in plan
     assert_same_rows(df, sf001, duckdb_sql.MOVEMENT_TABLE)
+
+
+def test_no_report_pairs_rows_without_keys(spark, sf001):
+    frames = [weekly.report_payload(spark, sf001), weekly.metric_ranks(spark, sf001),
+              weekly.overall_movement(spark, sf001), history.payload_backfill_weekly(spark, sf001),
+              history.movement_streaks(spark, sf001), history.report_completeness(spark, sf001),
+              checks.renamed_projects(spark, sf001), checks.delivery_list(spark, sf001)]
+    for df in frames:
+        plan = _plan(df)
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
