@@ -93,7 +93,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     else:
         fn = _reports()[args.name]
         params = inspect.signature(fn).parameters
-        kwargs = {k: v for k, v in (("as_of", args.as_of), ("days", args.days)) if k in params}
+        given = (("as_of", args.as_of), ("last_as_of", args.as_of), ("days", args.days))
+        kwargs = {k: v for k, v in given if k in params}
         df = fn(spark, args.tables, **kwargs)
         if args.format == "csv":
             write_csv(df, args.out)

@@ -22,3 +22,11 @@ def test_weekly_command_prints_its_outputs(spark, sf001, capsys):
     printed = capsys.readouterr().out
     for name in ("movement_csv", "movement_present_csv", "metric_detail", "report_payload"):
         assert name in printed
+
+
+def test_report_command_passes_the_date_to_history_reports(spark, sf001):
+    out = f"{ensure_checkpoint_dir(spark)}/cli-{uuid.uuid4().hex[:10]}"
+    assert main(["report", "payload_backfill_weekly", "--tables", sf001, "--out", out,
+                 "--as-of", "2025-12-22"]) == 0
+    dates = {r["as_of"] for r in spark.read.parquet(out).select("as_of").collect()}
+    assert max(dates).isoformat() == "2025-12-22"
