@@ -16,12 +16,12 @@ in the result. Document ids are unique; rows that repeat an id share one result.
 from __future__ import annotations
 
 from functools import reduce
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from periodshift.llm.components import save
+from periodshift.llm.text import ascii_lower
 from periodshift.operators.sizing import broadcast_if_small
 from periodshift.session import work_dir
 
@@ -31,9 +31,7 @@ PHRASES_PER_PASS = 100_000
 
 def words_of(text: Column) -> Column:
     """The words of a text, as an array; null has none."""
-    text = F.coalesce(text, F.lit(""))
-    lowered = F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(
-        F.translate(text, ascii_uppercase, ascii_lowercase))
+    lowered = ascii_lower(F.coalesce(text, F.lit("")))
     return F.array_remove(F.split(lowered, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 

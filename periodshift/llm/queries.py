@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from periodshift.llm import bpe, decontamination, language_id, line_dedup, near_duplicates
+from periodshift.llm import (bpe, chat_format, decontamination, html_text, language_id, line_dedup,
+                             near_duplicates, token_files, topk_search, url_filter)
+from periodshift.llm.url_filter import Rule
 
 #: Documents are split four ways by a checksum of their id; this part is never learnt from.
 HELD_OUT_PART = 2
@@ -67,3 +69,63 @@ def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),
                         "contaminated")
+
+
+#: Sites and sections that are decided by hand.
+URL_RULES = [
+    Rule("allow", "com"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+]
+
+
+def judged_urls(spark: SparkSession, tables: str) -> DataFrame:
+    """Every page's URL, allowed or blocked by a rule or by what it resembles."""
+    judged = url_filter.filter_urls(read(spark, tables, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def formatted_conversations(spark: SparkSession, tables: str, more: DataFrame | None = None) -> DataFrame:
+    """Counts and digests of every conversation, read back from its formatted text.
+
+    more: further turns (conv_id, turn, role, text) to format with the table's.
+    """
+    turns = read(spark, tables, "conversations").select("conv_id", "turn", "role", "text")
+    turns = turns if more is None else turns.unionByName(more)
+    made = chat_format.format_conversations(turns.withColumn("parts", chat_format.text_parts(F.col("text"))))
+    back = made.select("conv_id", F.char_length("formatted").cast("long").alias("formatted_chars"),
+                       chat_format.read_turns(F.col("formatted")).alias("turns"),
+                       chat_format.read_learnt_text(F.col("formatted"), F.col("loss_spans")).alias("learnt"))
+    told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return back.select("conv_id", F.size("turns").cast("long").alias("n_turns"),
+                       F.sha2(told.cast("binary"), 256).alias("turns_sha256"),
+                       F.char_length("learnt").cast("long").alias("loss_chars"),
+                       F.sha2(F.col("learnt").cast("binary"), 256).alias("loss_sha256"), "formatted_chars")
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten best inner products for every hundredth vector, among all others."""
+    vectors = read(spark, tables, "embeddings")
+    return topk_search.top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+#: Token that ends every document in the token files.
+END_OF_DOCUMENT = 2
+
+
+def token_file_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Place, length and checksum of every document, read back from token files."""
+    documents = read(spark, tables, "documents")
+    folder = token_files.new_folder(documents)
+    shards = token_files.write_token_files(documents, folder, tokenizer_file(), END_OF_DOCUMENT)
+    return token_files.read_documents(shards, folder).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read(spark, tables, "pages").select("page_id", "url", "html")
+    return html_text.extract_main_text(pages).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
