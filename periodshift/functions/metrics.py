@@ -101,6 +101,11 @@ def productivity_metrics() -> list[Metric]:
     ]
 
 
+def sketched(value: Column) -> Column:
+    """A value as a sketch takes it in; sketches pass over empty strings."""
+    return F.concat(F.lit("v"), value.cast("string"))
+
+
 def approximate_counts(metrics: Sequence[Metric], lg_config_k: int = 14) -> list[Metric]:
     """The same metrics with distinct counts estimated by HyperLogLog sketches.
 
@@ -115,7 +120,7 @@ def approximate_counts(metrics: Sequence[Metric], lg_config_k: int = 14) -> list
             source = m.distinct_of
             out.append(Metric(
                 m.name, m.label,
-                lambda v, s=source: F.hll_sketch_estimate(F.hll_sketch_agg(v(s), lg_config_k)),
+                lambda v, s=source: F.hll_sketch_estimate(F.hll_sketch_agg(sketched(v(s)), lg_config_k)),
                 is_count=True))
         else:
             out.append(m)

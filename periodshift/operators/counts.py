@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from periodshift.functions.change import week_start
+from periodshift.functions.metrics import sketched
 
 # Entities of the headline counts: output column and the column counted.
 HEADLINE_ENTITIES = [("num_projects", "project_group_id"),
@@ -31,7 +32,7 @@ def weekly_headline_counts(activity: DataFrame, date_col: str = "delivery_date")
 
 
 def _sketch_count(column: str, lg_config_k: int):
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_config_k))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(sketched(F.col(column)), lg_config_k))
 
 
 def approx_headline_counts(activity: DataFrame, lg_config_k: int = 14) -> DataFrame:

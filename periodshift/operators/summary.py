@@ -112,13 +112,17 @@ def summarise_weekly_windows(activity: DataFrame, keys: Sequence[str], metrics:
     return _pivot_periods(both, ["as_of", *keys], metrics)
 
 
-def request_days(requests: DataFrame) -> DataFrame:
+def request_days(requests: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """Expand (as_of, period_days) requests into one row per covered date.
 
     Each request covers ``2 * period_days`` dates; ``_is_current`` marks the
-    later half. The table grows with the requests, not with the activity.
+    later half. Only days from ``first_day`` to ``last_day`` are listed, so a
+    period of any length costs no more than the activity's own days.
     """
-    offsets = F.sequence(F.lit(1), F.col("period_days") * 2)
+    nearest = F.greatest(F.lit(1), F.datediff("as_of", F.lit(last_day)))
+    furthest = F.least(F.col("period_days").cast("bigint") * 2,
+                       F.datediff("as_of", F.lit(first_day)).cast("bigint")).cast("int")
+    offsets = F.when(nearest <= furthest, F.sequence(nearest, furthest))
     return (requests.select("as_of", "period_days", F.explode(offsets).alias("_offset"))
             .select("as_of", "period_days",
                     F.date_sub(F.col("as_of"), F.col("_offset")).alias("_day"),

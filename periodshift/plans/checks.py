@@ -4,9 +4,11 @@ scheduler triggers."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from periodshift.operators import counts as count_ops
 from periodshift.operators import quality, recipients, triggers
+from periodshift.session import work_dir
 from periodshift.sources.tables import read_activity, read_recipients, read_triggers
 
 
@@ -60,6 +62,12 @@ def delivery_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recipients.delivery_list(read_recipients(spark, tables_dir))
 
 
-def trigger_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each scheduler trigger resolved to a report date and period, with its status."""
-    return triggers.resolve_triggers(read_triggers(spark, tables_dir))
+def trigger_validation(spark: SparkSession, tables_dir: str,
+                       quarantine_dir: str | None = None) -> DataFrame:
+    """Each scheduler trigger resolved to a report date and period, with its status.
+
+    Invalid ones are also written to ``quarantine_dir``, by default a new folder."""
+    resolved = triggers.resolve_triggers(read_triggers(spark, tables_dir))
+    folder = quarantine_dir or work_dir(spark, "quarantined-triggers")
+    resolved.where(F.col("status") == "invalid_period").write.mode("append").parquet(folder)
+    return resolved

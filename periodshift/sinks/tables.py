@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from periodshift.session import work_dir
+
 _SPARK_MODES = {"append": "append", "truncate": "overwrite", "overwrite": "overwrite",
                 "write_if_empty": "overwrite"}
 
@@ -62,8 +64,7 @@ def write_table(df: DataFrame, path: str, mode: str | None, schema: StructType |
     """Write ``df`` to ``path`` under ``mode``; return whether rows were written.
 
     With ``catalog_table`` the target is a table name in the session catalog
-    instead of a folder. Checking for empty input runs the plan up to its
-    first row; pass a checkpointed DataFrame when the plan is costly.
+    instead of a folder.
     """
     if mode is None:
         raise ValueError("a write mode is required: append, truncate or write_if_empty")
@@ -71,9 +72,14 @@ def write_table(df: DataFrame, path: str, mode: str | None, schema: StructType |
         raise ValueError(f"unknown write mode: {mode}")
     if schema is not None:
         df = conform_to_schema(df, schema)
+    spark = df.sparkSession
+    # Spark empties an overwritten target before it computes the new rows. They
+    # are computed first, so a value that does not convert leaves the target whole.
+    staged = f"{work_dir(spark, 'staged-table')}/rows"
+    df.write.parquet(staged)
+    df = spark.read.schema(df.schema).parquet(staged)
     if df.isEmpty():
         return False
-    spark = df.sparkSession
     if mode == "write_if_empty":
         existing = (read_existing_table(spark, path) if catalog_table
                     else read_existing(spark, path, fmt))

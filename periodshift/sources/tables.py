@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from periodshift.functions.change import utc_date
 from periodshift.schemas import ACTIVITY_SCHEMA, RECIPIENT_SCHEMA, TRIGGER_SCHEMA
 
 ACTIVITY_TABLE = "agent_productivity"
@@ -43,7 +44,9 @@ def read_triggers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_report_date(activity: DataFrame, date_col: str = "delivery_date") -> dt.date | None:
     """The day after the last delivery date: the report date that covers the
-    newest complete period. Reads one column; pass an explicit report date to
+    newest complete period. Days that lie after their row was loaded are typing
+    errors and do not count. Reads two columns; pass an explicit report date to
     skip it."""
-    last = activity.agg(F.max(date_col).alias("last")).first()["last"]
+    loaded = activity.where(F.col(date_col) <= utc_date(F.col("loaded_at")))
+    last = loaded.agg(F.max(date_col).alias("last")).first()["last"]
     return None if last is None else last + dt.timedelta(days=1)

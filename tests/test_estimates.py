@@ -59,42 +59,30 @@ def test_quantiles_within_rank_error(spark, sf001):
             assert ranks and low - 0.01 * n <= target <= high + 0.01 * n
 
 
-def test_forecast_equals_a_least_squares_line(spark, sf001):
+def test_forecast_keeps_projects_that_fell_silent(spark, sf001):
     activity = read_activity(spark, sf001)
-    as_of = report_bounds(activity, None, 7).as_of
-    totals = weekly_totals(activity, PROJECT_KEYS, "total_submission_count", as_of, 8).collect()
-    series = {}
-    for r in totals:
-        series.setdefault((r[0], r[1]), {})[r["period_index"]] = r["total"]
-    got = {(r[0], r[1]): r for r in history.submission_forecast(spark, sf001).collect()}
-    assert got.keys() == series.keys()
-    for key, points in series.items():
-        oldest = max(points)
-        xs = np.array([-i for i in range(oldest + 1)], dtype=float)
-        ys = np.array([points.get(i, 0.0) for i in range(oldest + 1)])
-        if len(xs) >= 2:
-            slope, intercept = np.polyfit(xs, ys, 1)
-            want = max(0.0, intercept + slope)
-        else:
-            want = max(0.0, ys.mean())
-        assert got[key]["forecast_next_period"] == np.float64(want).item() or \
-            abs(got[key]["forecast_next_period"] - want) <= 1e-6 * max(1.0, abs(want))
-
-
-def test_forecast_beats_carrying_the_last_week_forward_on_held_out_weeks(spark, sf001):
+    known = {(r[0], r[1]) for r in activity.where("project_group_id IS NOT NULL AND project_group_name IS NOT NULL "
+                                                  "AND delivery_date IS NOT NULL").collect()}
+    found = {(r[0], r[1]): r for r in history.submission_forecast(spark, sf001).collect()}
+    assert found.keys() == known
+    assert all(r["periods_known"] >= 1 for r in found.values())
+
+
+def test_forecast_errs_no_more_than_the_last_week_on_held_out_weeks(spark, sf001):
     activity = read_activity(spark, sf001)
     latest = report_bounds(activity, None, 7).as_of
     errors_model, errors_naive = [], []
-    for back in (1, 2, 3, 4):
+    for back in (1, 2, 3, 4, 5, 6):
         as_of = latest - np.timedelta64(7 * back, "D").astype(object)
         fc = {(r[0], r[1]): r for r in history.submission_forecast(spark, sf001, as_of=as_of).collect()}
+        last = {(r[0], r[1]): r["total"] for r in weekly_totals(
+            activity, PROJECT_KEYS, "total_submission_count", as_of, 1).collect()}
         actual = weekly_totals(activity, PROJECT_KEYS, "total_submission_count",
                                as_of + np.timedelta64(7, "D").astype(object), 1).collect()
         for r in actual:
             k = (r[0], r[1])
             if k in fc:
                 errors_model.append(abs(fc[k]["forecast_next_period"] - r["total"]))
-                errors_naive.append(abs(fc[k]["last_period_total"] - r["total"]))
+                errors_naive.append(abs((last.get(k) or 0.0) - r["total"]))
     assert errors_model
-    # A trend line should not be far worse than the naive forecast on this data.
-    assert np.mean(errors_model) <= 1.5 * np.mean(errors_naive)
+    assert np.mean(errors_model) <= np.mean(errors_naive)
