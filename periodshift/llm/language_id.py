@@ -33,6 +33,8 @@ BATCH = 32
 LEARNING_RATE = 2.0
 #: Share of right predictions on held-back texts that calibration may reject.
 REJECTED_SHARE = 0.001
+#: A score this many times that of a blind guess is never rejected.
+ABOVE_GUESSING = 1.2
 
 # ASCII letters in lower case; other ASCII becomes a space; bytes of non-ASCII
 # characters stay as they are.
@@ -159,7 +161,8 @@ def calibrate(logits: np.ndarray, target: np.ndarray) -> tuple[float, float]:
     """The logit factor with the least log loss, and the rejection threshold.
 
     The threshold lies where `REJECTED_SHARE` of the right predictions would be
-    lost, and never above an even chance between two languages.
+    lost, and never far above the score of a blind guess: texts that mix
+    languages stay.
     """
     rows = np.arange(len(target))
     factors = np.geomspace(0.25, 32, 29)
@@ -168,7 +171,7 @@ def calibrate(logits: np.ndarray, target: np.ndarray) -> tuple[float, float]:
     probabilities = _softmax(factor * logits)
     right = probabilities.max(axis=1)[probabilities.argmax(axis=1) == target]
     threshold = float(np.quantile(right, REJECTED_SHARE)) if right.size else 0.0
-    return factor, min(threshold, 0.5)
+    return factor, min(threshold, ABOVE_GUESSING / logits.shape[1])
 
 
 def identify(text: Column, model: LanguageModel) -> Column:
