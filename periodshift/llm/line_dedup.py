@@ -31,6 +31,9 @@ from periodshift.session import work_dir
 #: Lines under one segment that are still compared in pairs.
 PAIRED_LINES = 32
 
+#: Line numbers, over all documents, that a broadcast table may list.
+LISTED_LINES = 2_000_000
+
 _LINE = ["doc", "line"]
 
 
@@ -38,6 +41,11 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
+def _listed(table: DataFrame, lines: int) -> DataFrame:
+    """Mark a table of line lists for broadcasting if it lists few enough lines."""
+    return F.broadcast(table) if lines <= LISTED_LINES else table
+
+
 def _segment_keys() -> Column:
     """Index entries of a line: its own two segments, and those of lines one shorter.
 
@@ -112,7 +120,7 @@ def repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "text")
 
     wanted = save(met.groupBy("doc").agg(F.collect_set("line").alias("wanted")), f"{folder}/wanted")
     source = documents.select(F.col(id).alias("doc"), F.col(text).alias("whole"))
-    texts = source.join(broadcast_if_small(wanted), "doc").select(
+    texts = source.join(_listed(wanted, met.count()), "doc").select(
         "doc", F.explode("wanted").alias("line"), _lines(F.col("whole")).alias("parts")).select(
         *_LINE, F.get("parts", F.col("line") - 1).alias("text"))
     texts = save(texts, f"{folder}/texts")
@@ -134,7 +142,7 @@ def drop_repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "t
     lines = _lines(F.col(text))
     kept = F.array_except(F.sequence(F.lit(1), F.size(lines)), "_drops")
     rebuilt = F.array_join(F.transform(kept, lambda i: F.get(F.col("_lines"), i - 1)), "\n")
-    return (documents.drop("n_lines_dropped").join(broadcast_if_small(drops), id, "left")
+    return (documents.drop("n_lines_dropped").join(_listed(drops, repeated.count()), id, "left")
             .withColumn("_lines", F.when(F.col("_drops").isNotNull(), lines))
             .withColumn(text, F.when(F.col("_drops").isNotNull(), rebuilt).otherwise(F.col(text)))
             .withColumn("n_lines_dropped", F.coalesce(F.size("_drops"), F.lit(0)))

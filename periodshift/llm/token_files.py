@@ -169,7 +169,7 @@ class LibraryEncoder:
         if len(self._words) > WORD_CACHE:
             self._words.clear()
         split = [None if any(s in t for s in self._special) else split_words(t) for t in texts]
-        new = list({w for words in split if words for w in words} - self._words.keys())
+        new = list(set().union(*filter(None, split)) - self._words.keys())
         found = dict(zip(new, map(pack_ids, self._ids(new)), strict=True))
         self._words.update(found)
         packed = [pack_ids(self._ids([text])[0]) if words is None else b"".join(map(self._words.__getitem__, words))
