@@ -2,7 +2,8 @@
 
 A line goes when an earlier line, anywhere in the table, equals it or differs
 from it by one edit (one character inserted, deleted or replaced). Documents are
-ordered by id and lines by their place, so the first of each kind stays.
+ordered by id and lines by their place, so the first of each kind stays. In short
+lines one character can make another word or number, so they go only when equal.
 
 Equal lines are found by grouping on a 128-bit hash. For near repeats each
 distinct line is cut into two segments, one more than the edits allowed: one
@@ -28,6 +29,9 @@ from periodshift.llm.components import save
 from periodshift.operators.sizing import broadcast_if_small
 from periodshift.session import work_dir
 
+#: Shorter lines are not compared with near ones.
+NEAR_CHARS = 20
+
 #: Lines under one segment that are still compared in pairs.
 PAIRED_LINES = 32
 
@@ -46,21 +50,23 @@ def _listed(table: DataFrame, lines: int) -> DataFrame:
     return F.broadcast(table) if lines <= LISTED_LINES else table
 
 
-def _segment_keys() -> Column:
+def _segment_keys(near_chars: int) -> Column:
     """Index entries of a line: its own two segments, and those of lines one shorter.
 
     long says that the line is looked up as one character longer than the entry.
+    Lines of fewer than near_chars characters have no entries.
     """
     def entry(length, number, segment, long):
         return F.struct(F.xxhash64(length, F.lit(number), segment).alias("key"),
                         F.lit(number).alias("segment"), F.lit(long).alias("long"))
     text, n = F.col("text"), F.char_length("text")
     half, shorter = F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")
-    return F.array(
+    entries = F.array(
         entry(n, 0, F.substr(text, F.lit(1), half), False),
         entry(n, 1, F.substr(text, half + 1), False),
         entry(n - 1, 0, F.substr(text, F.lit(1), shorter), True),
         entry(n - 1, 1, F.substr(text, shorter + 2), True))
+    return F.filter(entries, lambda _: n >= near_chars)
 
 
 def _near_pairs(entries: DataFrame, texts: DataFrame) -> DataFrame:
@@ -99,14 +105,18 @@ def _near_in_crowds(entries: DataFrame, texts: DataFrame, folder: str) -> DataFr
     return marks.join(first, ["mark", "gap"]).where(earlier < place).select(*_LINE).distinct()
 
 
-def repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc, line) of every line, numbered from 1, that repeats an earlier one."""
+def repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "text",
+                   near_chars: int = NEAR_CHARS) -> DataFrame:
+    """(doc, line) of every line, numbered from 1, that repeats an earlier one.
+
+    near_chars: the fewest characters of lines that near repeats are sought for.
+    """
     folder = work_dir(documents.sparkSession, "line-dedup")
     numbered = documents.where(F.col(text).isNotNull()).select(
         F.col(id).alias("doc"), F.posexplode(_lines(F.col(text))).alias("line", "text"))
     numbered = numbered.where("trim(text) != ''").withColumn("line", F.col("line") + 1)
     codes = [F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(7), "text").alias("h2")]
-    distinct = numbered.select(*_LINE, *codes, _segment_keys().alias("entries")).groupBy("h1", "h2").agg(
+    distinct = numbered.select(*_LINE, *codes, _segment_keys(near_chars).alias("entries")).groupBy("h1", "h2").agg(
         F.min(F.struct(*_LINE)).alias("first"), F.count("*").alias("copies"), F.any_value("entries").alias("entries"))
     distinct = save(distinct, f"{folder}/distinct")
     copied = distinct.where("copies > 1").select("h1", "h2", "first")
@@ -129,13 +139,14 @@ def repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "text")
     return save(exact.union(near).union(crowded).distinct(), f"{folder}/repeated")
 
 
-def drop_repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "text",
+                        near_chars: int = NEAR_CHARS) -> DataFrame:
     """The documents without repeated lines, with a column n_lines_dropped.
 
     Other columns pass through; a column that is called n_lines_dropped already
     is replaced. Ids are unique and never null.
     """
-    repeated = repeated_lines(documents, id, text)
+    repeated = repeated_lines(documents, id, text, near_chars)
     folder = work_dir(documents.sparkSession, "line-drops")
     drops = save(repeated.groupBy(F.col("doc").alias(id)).agg(F.collect_list("line").alias("_drops")),
                  f"{folder}/drops")

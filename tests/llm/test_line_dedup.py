@@ -35,9 +35,9 @@ def brute_force(rows):
     return result
 
 
-def clean(spark, rows):
+def clean(spark, rows, near_chars=0):
     frame = spark.createDataFrame([(i, t, "old") for i, t in rows], SCHEMA)
-    return {r.doc_id: r.text for r in drop_repeated_lines(frame).collect()}
+    return {r.doc_id: r.text for r in drop_repeated_lines(frame, near_chars=near_chars).collect()}
 
 
 def test_small_cases(spark):
@@ -57,5 +57,11 @@ def test_random_lines_equal_brute_force(spark, monkeypatch, paired):
     assert clean(spark, rows) == brute_force(rows)
 
 
+def test_short_lines_go_only_when_equal(spark):
+    rows = [(1, "Total: 12\nThe total of the year is 12."), (2, "Total: 13\nThe total of the year is 13."),
+            (3, "Total: 12\nThe total of the year is 1.")]
+    assert clean(spark, rows, near_chars=20) == {1: rows[0][1], 2: "Total: 13", 3: ""}
+
+
 def test_empty_table(spark):
     assert clean(spark, []) == {}
