@@ -57,7 +57,8 @@ def _two_decimals(x: float) -> bool:
     return abs(x * 100 - round(x * 100)) <= 1e-6 * max(1.0, abs(x))
 
 
-def _close(a, b, tol: float) -> bool:
+def _close(a, b, tol: float, cents: list) -> bool:
+    """Whether two values agree; pairs that are one cent apart are noted in cents."""
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
@@ -70,9 +71,12 @@ def _close(a, b, tol: float) -> bool:
             return True
         # Two engines may sum in a different order, so a value within a hair
         # of a rounding midpoint can land on either neighbouring cent.
-        return _two_decimals(a) and _two_decimals(b) and abs(abs(a - b) - 0.01) <= 1e-9
+        if _two_decimals(a) and _two_decimals(b) and abs(abs(a - b) - 0.01) <= 1e-9:
+            cents.append((a, b))
+            return True
+        return False
     if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+        return len(a) == len(b) and all(_close(x, y, tol, cents) for x, y in zip(a, b))
     return a == b
 
 
@@ -83,6 +87,9 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str, tol: float = 1e-9) ->
     got = sorted((tuple(_norm(v) for v in r) for r in spark_df.collect()), key=_sort_key)
     exp = sorted((tuple(_norm(v) for v in r) for r in expected), key=_sort_key)
     assert len(got) == len(exp), (len(got), len(exp))
+    cents: list = []
     for g, e in zip(got, exp):
-        assert _close(g, e, tol), f"\nspark:  {g}\nduckdb: {e}"
+        assert _close(g, e, tol, cents), f"\nspark:  {g}\nduckdb: {e}"
+    # Midpoints are rare; more such values mean another rounding rule.
+    assert len(cents) <= 1 + len(got) * len(names) // 2000, cents[:10]
     return len(got)

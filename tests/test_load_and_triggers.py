@@ -44,5 +44,9 @@ def test_triggered_runs_rerun_skips_completed_requests(spark, sf001, out_dir):
     again = run_triggered_reports(spark, activity, triggers, out_dir)
     assert_same_rows(again, sf001, duckdb_sql.TRIGGERED_REPORT_RUNS)
     assert spark.read.parquet(f"{out_dir}/_state/completed_requests").count() == completed
+    # Every request has a folder named by its report date and period.
+    detail = spark.read.parquet(f"{out_dir}/detailed_output")
+    named = F.format_string("%s_%dd", F.date_format("as_of", "yyyy_MM_dd"), "period_days")
+    assert not detail.isEmpty() and detail.where(F.col("report") != named).isEmpty()
     invalid = spark.read.parquet(f"{out_dir}/quarantined_triggers")
     assert invalid.where(F.col("status") != "invalid_period").count() == 0
