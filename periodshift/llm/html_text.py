@@ -1,4 +1,4 @@
-"""Main text of web pages, with wrappers inferred from the pages of each host.
+"""Main text of web pages, taken from wrappers inferred from the pages of each host.
 
 Pages of one host are filled-in templates. A wrapper is the template written as a
 regular expression without alternatives: tags, text slots, repeated groups and
@@ -6,10 +6,12 @@ optional groups. It is inferred by aligning page after page with what the pages
 before had in common: neighbouring repeats fold into a repeated group, texts that
 differ become a slot, and stretches that only one side has become optional.
 
-The wrapper tells template text, the same on many pages, from content. A page's
-main text is then what stands in its article, or without one on the page, outside
-menus, headers, footers, sidebars, notices, adverts, forms and reader comments,
-and is no template text of its host.
+A slot takes one block of text and knows its region: the article, what stands
+beside it (menus, headers, footers, sidebars, notices, adverts, forms and reader
+comments), or neither. Slots of different regions are never aligned. To read a
+page, it is aligned with its host's wrapper, and its main text is what fills the
+slots of the article. Pages without an article give what fills the other slots,
+without texts that stand unchanged on many pages of the host.
 
 White space inside a block becomes one space and blocks are joined by line
 breaks. Null and empty pages have empty text. Pages without a host share one
@@ -23,7 +25,7 @@ import json
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
-from functools import reduce
+from functools import lru_cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,6 +44,9 @@ HELD_WRAPPERS = 2000
 #: Groups over which a host's partial wrappers are merged first.
 MERGE_SPREAD = 64
 
+#: Regions of a page that a text can stand in.
+ARTICLE, BESIDE, PLAIN = "article", "beside", ""
+
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title)\b.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|</?[a-z][^>]*>", re.S | re.I)
@@ -76,26 +81,63 @@ def clean(text: str) -> str:
     return " ".join(html.unescape(text).split())
 
 
-# A wrapper is a list of nodes: ["<tag>"], ["#", text or None, pages],
-# ["+", nodes] for a repeated and ["?", nodes] for an optional group.
+def blocks(page: str | None) -> Iterator[tuple[str, str | None]]:
+    """The tags around blocks, each with None, and the blocks' texts with their regions.
+
+    End tags that pages may leave out, such as those of paragraphs, are not given.
+    """
+    stack: list[tuple[str, bool, bool]] = []  # element, beside the content, in an article
+    parts: list[str] = []
+    for kind, name, content in parse(page):
+        if kind == "text":
+            parts.append(content)
+            continue
+        if name == "br":
+            parts.append(" ")
+        if name in INLINE:
+            continue
+        side, article = stack[-1][1:] if stack else (False, False)
+        if text := clean("".join(parts)):
+            yield text, BESIDE if side else ARTICLE if article else PLAIN
+        parts.clear()
+        if kind == "open" or name in CONTAINERS:
+            yield f"<{'/' * (kind == 'close')}{name}>", None
+        if name not in CONTAINERS:
+            continue
+        if kind == "open":
+            names = {w for m in NAMES.finditer(content) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
+            beside = name in SIDE_ELEMENTS or name == "header" and not article or bool(names & SIDE_NAMES)
+            stack.append((name, side or beside, article or name in ("article", "main")))
+        elif any(s[0] == name for s in stack):
+            while stack.pop()[0] != name:
+                pass
+    if text := clean("".join(parts)):
+        side, article = stack[-1][1:] if stack else (False, False)
+        yield text, BESIDE if side else ARTICLE if article else PLAIN
+
+
+# A wrapper is a list of nodes: ["<tag>"], ["#", text or None, pages, region, places],
+# ["+", nodes] for a repeated and ["?", nodes] for an optional group. The places are
+# the numbers of the blocks that fill a slot on the page being read.
 
 def _key(node: list) -> str:
     if node[0] in "+?":
         return node[0] + "".join(map(_key, node[1]))
-    return node[0]
+    return "#" + node[3] if node[0] == "#" else node[0]
 
 
 def _fold(nodes: list[list]) -> list[list]:
-    """Neighbouring repeats of a group become one repeated group."""
+    """Neighbouring repeats of a group on one page become one repeated group."""
     keys, folded, at = [_key(n) for n in nodes], [], 0
     while at < len(nodes):
-        for width in range(1, GROUP_TOKENS + 1):
-            if at + width >= len(nodes):
-                continue
+        # A group of several nodes begins with a tag.
+        longest = 1 if nodes[at][0] == "#" else GROUP_TOKENS
+        for width in range(1, min(longest, len(nodes) - at - 1) + 1):
             if keys[at] == keys[at + width] and keys[at:at + width] == keys[at + width:at + 2 * width]:
                 group, end = nodes[at:at + width], at + width
                 while keys[at:at + width] == keys[end:end + width]:
-                    group = [_merge_node(a, b) for a, b in zip(group, nodes[end:end + width], strict=True)]
+                    group = [_merge_node(a, b, same_page=True)
+                             for a, b in zip(group, nodes[end:end + width], strict=True)]
                     end += width
                 folded.append(["+", group])
                 at = end
@@ -106,20 +148,23 @@ def _fold(nodes: list[list]) -> list[list]:
     return folded
 
 
-def page_wrapper(page: str | None) -> list[list]:
-    """The wrapper of a single page."""
+def page_wrapper(page: str | None, texts: list[str] | None = None) -> list[list]:
+    """The wrapper of a single page; its blocks are added to `texts`, if given."""
     nodes = []
-    for kind, name, content in parse(page):
-        if kind != "text":
-            nodes.append([f"<{'/' * (kind == 'close')}{name}>"])
-        elif text := clean(content):
-            nodes.append(["#", text, 1])
+    for content, region in blocks(page):
+        if region is None:
+            nodes.append([content])
+            continue
+        nodes.append(["#", content, 1, region, [] if texts is None else [len(texts)]])
+        if texts is not None:
+            texts.append(content)
     return _fold(nodes)
 
 
-def _merge_node(left: list, right: list) -> list:
+def _merge_node(left: list, right: list, same_page: bool = False) -> list:
     if left[0] == "#":
-        return ["#", left[1] if left[1] == right[1] else None, left[2] + right[2]]
+        return ["#", left[1] if left[1] == right[1] else None, left[2] if same_page else left[2] + right[2],
+                left[3], left[4] + right[4]]
     if left[0] in "+?":
         return [left[0], [_merge_node(a, b) for a, b in zip(left[1], right[1], strict=True)]]
     return left
@@ -143,15 +188,19 @@ def align(left: list[list], right: list[list]) -> list[list]:
     return merged
 
 
-def template_texts(wrapper: list[list]) -> list[str]:
-    """Texts that stand unchanged on many pages."""
-    found = []
+def outline(wrapper: list[list]) -> list[list]:
+    """A wrapper that keeps only those texts that stand unchanged on many pages."""
+    return [[n[0], outline(n[1])] if n[0] in "+?" else
+            [*n[:1], n[1] if n[2] >= TEMPLATE_PAGES else None, *n[2:]] if n[0] == "#" else n for n in wrapper]
+
+
+def slots(wrapper: list[list]) -> Iterator[list]:
+    """All text slots of a wrapper, those in groups included."""
     for node in wrapper:
-        if node[0] == "#" and node[1] is not None and node[2] >= TEMPLATE_PAGES:
-            found.append(node[1])
+        if node[0] == "#":
+            yield node
         elif node[0] in "+?":
-            found += template_texts(node[1])
-    return found
+            yield from slots(node[1])
 
 
 def written(wrapper: list[list]) -> str:
@@ -160,42 +209,15 @@ def written(wrapper: list[list]) -> str:
                    (re.escape(n[1]) if n[1] is not None else "#") if n[0] == "#" else n[0] for n in wrapper)
 
 
-def main_text(page: str | None, template: list[str] | None = None) -> str:
-    """The main text of one page, given the template texts of its host."""
-    known = set(template or ())
-    stack: list[tuple[str, bool, bool]] = []  # element, beside the content, in an article
-    blocks: list[tuple[bool, list[str]]] = [(False, [])]
-
-    def state() -> tuple[bool, bool]:
-        return stack[-1][1:] if stack else (False, False)
-
-    for kind, name, content in parse(page):
-        side, article = state()
-        if kind == "text":
-            if not side:
-                if blocks[-1][0] != article:
-                    blocks.append((article, []))
-                blocks[-1][1].append(content)
-            continue
-        if name == "br":
-            blocks[-1][1].append(" ")
-        elif name not in INLINE:
-            blocks.append((article, []))
-        if name not in CONTAINERS:
-            continue
-        if kind == "open" and name not in VOID:
-            names = {w for m in NAMES.finditer(content) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
-            beside = name in SIDE_ELEMENTS or name == "header" and not article or bool(names & SIDE_NAMES)
-            stack.append((name, side or beside, article or name in ("article", "main")))
-        elif kind == "close" and any(s[0] == name for s in stack):
-            while stack.pop()[0] != name:
-                pass
-    texts = [(article, clean("".join(parts))) for article, parts in blocks]
-    texts = [(article, text) for article, text in texts if text]
-    chosen = [t for article, t in texts if article]
-    if not chosen:
-        chosen = [t for _, t in texts if t not in known] or [t for _, t in texts]
-    return "\n".join(chosen)
+def main_text(page: str | None, wrapper: list[list] | None = None) -> str:
+    """The main text of one page, read with the outline of its host's wrapper."""
+    texts: list[str] = []
+    own = page_wrapper(page, texts)
+    filled = [s for s in slots(align(wrapper, own) if wrapper else own) if s[4]]
+    plain = [s for s in filled if s[3] == PLAIN]
+    chosen = ([s for s in filled if s[3] == ARTICLE]
+              or [s for s in plain if s[1] is None or s[2] <= TEMPLATE_PAGES] or plain)
+    return "\n".join(texts[place] for place in sorted(place for s in chosen for place in s[4]))
 
 
 def _partial_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,7 +247,7 @@ def _merged(table: pa.Table) -> pa.Table:
 
 
 def infer_wrappers(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
-    """(host, wrapper, template): one wrapper per host, written out, and its template texts."""
+    """(host, expression, outline): each host's wrapper, readable and as JSON for `main_text`."""
     folder = work_dir(pages.sparkSession, "wrappers")
     shape = "host string, wrapper string"
     parts = pages.select(host_and_path(F.col(url))[0].alias("host"), F.col(page).alias("html")).mapInArrow(
@@ -233,21 +255,27 @@ def infer_wrappers(pages: DataFrame, url: str = "url", page: str = "html") -> Da
     parts = save(parts, f"{folder}/parts").withColumn("salt", F.pmod(F.xxhash64("wrapper"), F.lit(MERGE_SPREAD)))
     merged = parts.groupBy("host", "salt").applyInArrow(_merged, shape).groupBy("host").applyInArrow(_merged, shape)
 
-    @F.arrow_udf("struct<wrapper:string,template:array<string>>")
+    @F.arrow_udf("struct<expression:string,outline:string>")
     def told(wrappers: pa.Array) -> pa.Array:
-        read = [json.loads(w) for w in wrappers.to_pylist()]
+        outlines = [outline(json.loads(w)) for w in wrappers.to_pylist()]
         return pa.StructArray.from_arrays(
-            [pa.array([written(w) for w in read], pa.string()),
-             pa.array([template_texts(w) for w in read], pa.list_(pa.string()))], names=["wrapper", "template"])
+            [pa.array(map(written, outlines), pa.string()), pa.array(map(json.dumps, outlines), pa.string())],
+            names=["expression", "outline"])
     return save(merged.select("host", told("wrapper").alias("told")).select("host", "told.*"), f"{folder}/wrappers")
 
 
+@lru_cache(maxsize=256)
+def _read_outline(outline_: str | None) -> list[list]:
+    return json.loads(outline_ or "[]")
+
+
 def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html", text: str = "text") -> DataFrame:
     """Adds a column with every page's main text; a column of that name is replaced."""
-    templates = infer_wrappers(pages, url, page).select(F.col("host").alias("_host"), F.col("template").alias("_template"))
+    wrappers = infer_wrappers(pages, url, page).select(F.col("host").alias("_host"), F.col("outline").alias("_outline"))
 
     @F.arrow_udf("string")
-    def extract(html_: pa.Array, template: pa.Array) -> pa.Array:
-        return pa.array([main_text(h.as_py(), t.as_py()) for h, t in zip(html_, template, strict=True)], pa.string())
-    joined = pages.withColumn("_host", host_and_path(F.col(url))[0]).join(templates, "_host", "left")
-    return joined.withColumn(text, extract(F.col(page), F.col("_template"))).drop("_host", "_template")
+    def extract(html_: pa.Array, outlines: pa.Array) -> pa.Array:
+        return pa.array([main_text(h.as_py(), _read_outline(o.as_py()))
+                         for h, o in zip(html_, outlines, strict=True)], pa.string())
+    joined = pages.withColumn("_host", host_and_path(F.col(url))[0]).join(wrappers, "_host", "left")
+    return joined.withColumn(text, extract(F.col(page), F.col("_outline"))).drop("_host", "_outline")

@@ -1,5 +1,7 @@
 """Page texts, URL filtering and chat formatting, on made-up pages and turns."""
 
+from functools import reduce
+
 from pyspark.sql import functions as F
 
 from periodshift.llm import chat_format, html_text, url_filter
@@ -23,6 +25,16 @@ def test_repeats_fold_and_differences_become_slots():
     assert "same" in html_text.written(wrapper) and ")?" in html_text.written(wrapper)
 
 
+def test_the_slots_of_the_hosts_wrapper_give_the_text_in_page_order():
+    pages = [f"<nav>Menu</nav><article><h1>T{i}</h1>" + "".join(f"<p>a{j}" for j in range(i)) + "</article><p>Site"
+             for i in range(4)]
+    wrapper = html_text.outline(reduce(html_text.align, map(html_text.page_wrapper, pages)))
+    assert html_text.written(wrapper) == "<nav>#</nav><article><h1>#(<p>)?(#)?((<p>#)+)?</article><p>#"
+    assert [html_text.main_text(p, wrapper) for p in pages] == ["T0", "T1\na0", "T2\na0\na1", "T3\na0\na1\na2"]
+    # A page that the wrapper does not describe still gives all of its article.
+    assert html_text.main_text("<main><table><tr><td>x<td>x</table></main>", wrapper) == "x\nx"
+
+
 def test_template_text_is_left_out_where_no_article_is_marked(spark):
     rows = [(i, "http://a.b/x", f"<body><div>All rights reserved</div><p>Story {i}</p></body>", 1) for i in range(12)]
     rows += [(90, None, None, 1), (91, "no address", "", 1)]
