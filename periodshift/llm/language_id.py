@@ -101,12 +101,15 @@ def train(labelled: DataFrame, text: str = "text", label: str = "lang",
           key: str = "doc_id", sample_texts: int = SAMPLE_TEXTS) -> LanguageModel:
     """Fit a model on at most `sample_texts` rows of a labelled table.
 
-    The sample is the rows whose key hashes lowest, so it is the same in every
-    run and free of the table's order. Rows without a text or label are left out.
+    The sample is the rows whose key and text hash lowest, so it is the same in
+    every run and free of the table's order. Rows without a text or label are left
+    out. Only about twice the sample is sorted, however large the table is.
     """
-    rows = (labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull())
-            .select(F.col(text).alias("text"), F.col(label).cast("string").alias("label"),
-                    F.xxhash64(F.col(key).cast("string")).alias("draw"))
+    known = labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull())
+    sorted_share = 2 * sample_texts / max(1, known.count())
+    draw = F.pmod(F.xxhash64(F.col(key).cast("string"), F.col(text)), F.lit(1 << 53)) / float(1 << 53)
+    rows = (known.select(F.col(text).alias("text"), F.col(label).cast("string").alias("label"), draw.alias("draw"))
+            .where(F.col("draw") < sorted_share)
             .orderBy("draw", "text").limit(sample_texts).select("text", "label").toArrow())
     return fit(rows["text"].to_pylist(), rows["label"].to_pylist())
 

@@ -144,16 +144,19 @@ def drop_repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "t
     """The documents without repeated lines, with a column n_lines_dropped.
 
     Other columns pass through; a column that is called n_lines_dropped already
-    is replaced. Ids are unique and never null.
+    is replaced. Rows that repeat both id and text count as one document and keep
+    the same lines; rows that repeat only the id are documents of their own. Null
+    ids come first.
     """
-    repeated = repeated_lines(documents, id, text, near_chars)
+    keyed = documents.withColumn("_doc", F.struct(F.col(id).alias("id"), F.xxhash64(text).alias("copy")))
+    repeated = repeated_lines(keyed, "_doc", text, near_chars)
     folder = work_dir(documents.sparkSession, "line-drops")
-    drops = save(repeated.groupBy(F.col("doc").alias(id)).agg(F.collect_list("line").alias("_drops")),
+    drops = save(repeated.groupBy(F.col("doc").alias("_doc")).agg(F.collect_list("line").alias("_drops")),
                  f"{folder}/drops")
     lines = _lines(F.col(text))
     kept = F.array_except(F.sequence(F.lit(1), F.size(lines)), "_drops")
     rebuilt = F.array_join(F.transform(kept, lambda i: F.get(F.col("_lines"), i - 1)), "\n")
-    return (documents.drop("n_lines_dropped").join(_listed(drops, repeated.count()), id, "left")
+    return (keyed.drop("n_lines_dropped").join(_listed(drops, repeated.count()), "_doc", "left")
             .withColumn("_lines", F.when(F.col("_drops").isNotNull(), lines))
             .withColumn(text, F.when(F.col("_drops").isNotNull(), rebuilt).otherwise(F.col(text)))
             .withColumn("n_lines_dropped", F.coalesce(F.size("_drops"), F.lit(0)))

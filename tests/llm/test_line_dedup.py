@@ -63,5 +63,14 @@ def test_short_lines_go_only_when_equal(spark):
     assert clean(spark, rows, near_chars=20) == {1: rows[0][1], 2: "Total: 13", 3: ""}
 
 
+def test_repeated_and_null_ids_keep_their_own_lines(spark):
+    rows = [(1, "first line\nsecond line"), (5, "first line\nthird line"), (5, "fourth line\nfifth line"),
+            (5, "fourth line\nfifth line"), (None, "sixth line"), (7, "sixth line\nseventh line")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((r.doc_id or 0, r.text, r.n_lines_dropped) for r in drop_repeated_lines(frame).collect())
+    assert found == [(0, "sixth line", 0), (1, "first line\nsecond line", 0), (5, "fourth line\nfifth line", 0),
+                     (5, "fourth line\nfifth line", 0), (5, "third line", 1), (7, "seventh line", 1)]
+
+
 def test_empty_table(spark):
     assert clean(spark, []) == {}
