@@ -247,6 +247,22 @@ def decode_ids(packed: Column, path: str) -> Column:
     return decode(packed)
 
 
+def encode_and_decode(text: Column, path: str) -> Column:
+    """A struct (ids, decoded): a text's packed token ids and the text they decode to.
+
+    One Python worker a task does both, so the tokenizer is held once.
+    """
+    @F.arrow_udf("struct<ids:binary,decoded:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        own = tokenizer(path)
+        ids = [own.encode(t.as_py()) for t in texts]
+        return pa.StructArray.from_arrays(
+            [pa.array(ids, pa.binary()), pa.array(map(own.decode, ids), pa.string())], names=["ids", "decoded"])
+
+    # Otherwise Spark may copy the call to every place that uses its result.
+    return both.asNondeterministic()(text)
+
+
 def count_ids(packed: Column) -> Column:
     """How many ids a packed column holds."""
     return (F.octet_length(packed) / 4).cast("long")

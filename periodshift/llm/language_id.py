@@ -191,4 +191,5 @@ def identify(text: Column, model: LanguageModel) -> Column:
                       pa.bool_())],
             names=["lang", "score", "rejected"])
 
-    return predict(text)
+    # Otherwise a filter on the result would run the model a second time.
+    return predict.asNondeterministic()(text)
