@@ -14,6 +14,7 @@ text become their own id, as the tokenizer file says.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import sys
@@ -38,8 +39,8 @@ LATIN_WORDS = re.compile(
 NOT_LATIN = re.compile(rf"[^\t\n\r -~{LATIN}]")
 
 #: Words and pairs remembered in each Python worker; recomputed when forgotten.
-WORD_CACHE = 600_000
-PAIR_CACHE = 1_000_000
+WORD_CACHE = 300_000
+PAIR_CACHE = 500_000
 CACHED_WORD_CHARS = 64
 
 
@@ -247,17 +248,20 @@ def decode_ids(packed: Column, path: str) -> Column:
     return decode(packed)
 
 
-def encode_and_decode(text: Column, path: str) -> Column:
-    """A struct (ids, decoded): a text's packed token ids and the text they decode to.
+def encode_and_check(text: Column, path: str) -> Column:
+    """A struct (ids, decoded_sha256): packed token ids, and the digest of what they decode to.
 
-    One Python worker a task does both, so the tokenizer is held once.
+    One Python worker a task does both, so the tokenizer is held once and the
+    decoded text never leaves it. The digest is that of the text in UTF-8, in
+    lower-case hex digits as `sha2` writes them.
     """
-    @F.arrow_udf("struct<ids:binary,decoded:string>")
+    @F.arrow_udf("struct<ids:binary,decoded_sha256:string>")
     def both(texts: pa.Array) -> pa.Array:
         own = tokenizer(path)
         ids = [own.encode(t.as_py()) for t in texts]
+        digests = [hashlib.sha256(own.decode(i).encode()).hexdigest() for i in ids]
         return pa.StructArray.from_arrays(
-            [pa.array(ids, pa.binary()), pa.array(map(own.decode, ids), pa.string())], names=["ids", "decoded"])
+            [pa.array(ids, pa.binary()), pa.array(digests, pa.string())], names=["ids", "decoded_sha256"])
 
     # Otherwise Spark may copy the call to every place that uses its result.
     return both.asNondeterministic()(text)

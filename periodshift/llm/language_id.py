@@ -27,6 +27,8 @@ SAMPLE_TEXTS = 4000
 #: Hash buckets for subwords, and the lengths of subwords in bytes.
 BUCKETS = 1 << 16
 SUBWORD_BYTES = (2, 3, 4)
+#: Bytes of a text whose subwords are counted at once.
+BLOCK_BYTES = 1 << 18
 DIMENSIONS = 16
 EPOCHS = 4
 BATCH = 32
@@ -49,23 +51,29 @@ def has_letter(text: str | None) -> bool:
     return bool(text) and any(map(str.isalpha, text))
 
 
-def subwords(text: str) -> np.ndarray:
-    """Hash buckets of all subwords of a whole text, repeats included."""
+def subword_counts(text: str) -> np.ndarray:
+    """How often each hash bucket occurs among all subwords of a whole text.
+
+    Long texts are counted block by block, so they need little more memory than
+    the text itself.
+    """
     folded = _FOLD[np.frombuffer(f" {text} ".encode(), dtype=np.uint8)]
     # Runs of spaces say nothing about a language.
     spaces = folded == 32
-    folded = folded[~(spaces & np.roll(spaces, 1)) | (np.arange(folded.size) == 0)]
-    codes = folded.astype(np.uint32)
-    found = []
-    rolling = codes.copy()
-    for length in range(2, max(SUBWORD_BYTES) + 1):
-        if codes.size < length:
-            break
-        rolling = rolling[:-1] * np.uint32(256) + codes[length - 1:]
-        if length in SUBWORD_BYTES:
-            mixed = (rolling ^ np.uint32(length * 0x9E3779B1 & 0xFFFFFFFF)) * np.uint32(0x85EBCA6B)
-            found.append(mixed >> np.uint32(16))
-    return np.concatenate(found) if found else np.zeros(0, dtype=np.uint32)
+    spaces[1:] &= spaces[:-1].copy()
+    spaces[0] = False
+    folded = folded[~spaces]
+    counts = np.zeros(BUCKETS, dtype=np.int64)
+    for begin in range(0, folded.size, BLOCK_BYTES):
+        codes = folded[begin:begin + BLOCK_BYTES + max(SUBWORD_BYTES) - 1].astype(np.uint32)
+        rolling, found = codes, [np.zeros(0, dtype=np.uint32)]
+        for length in range(2, min(max(SUBWORD_BYTES), codes.size) + 1):
+            rolling = rolling[:-1] * np.uint32(256) + codes[length - 1:]
+            if length in SUBWORD_BYTES:
+                mixed = rolling[:BLOCK_BYTES] ^ np.uint32(length * 0x9E3779B1 & 0xFFFFFFFF)
+                found.append(mixed * np.uint32(0x85EBCA6B) >> np.uint32(16))
+        counts += np.bincount(np.concatenate(found), minlength=BUCKETS)
+    return counts
 
 
 @dataclass(frozen=True)
@@ -86,7 +94,7 @@ class LanguageModel:
         return self.languages[best], float(probabilities[best])
 
     def _logits(self, text: str) -> np.ndarray:
-        counts = np.bincount(subwords(text), minlength=BUCKETS)
+        counts = subword_counts(text)
         used = np.flatnonzero(counts)
         weights = counts[used].astype(np.float32)
         return weights @ self.scores[used] / max(1.0, float(weights.sum())) + self.bias
@@ -123,7 +131,9 @@ def fit(texts: list[str], labels: list[str], seed: int = 7) -> LanguageModel:
     target = np.array([languages.index(l) for _, l in known])
     features = []
     for text, _ in known:
-        bucket, count = np.unique(subwords(text), return_counts=True)
+        counts = subword_counts(text)
+        bucket = np.flatnonzero(counts)
+        count = counts[bucket]
         features.append((bucket, (count / count.sum()).astype(np.float32)))
     random = np.random.default_rng(seed)
     order = random.permutation(len(known))

@@ -56,10 +56,10 @@ def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFr
 def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Token counts and digests of every document's ids and of the text they decode to."""
     made = read(spark, tables, "documents").select(
-        "doc_id", bpe.encode_and_decode(F.col("text"), tokenizer_file()).alias("made"))
+        "doc_id", bpe.encode_and_check(F.col("text"), tokenizer_file()).alias("made"))
     return made.select("doc_id", bpe.count_ids(F.col("made.ids")).alias("n_tokens"),
                        F.sha2("made.ids", 256).alias("ids_sha256"),
-                       F.sha2(F.col("made.decoded").cast("binary"), 256).alias("decoded_sha256"))
+                       "made.decoded_sha256")
 
 
 def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
