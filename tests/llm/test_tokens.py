@@ -1,5 +1,6 @@
 """BPE, token files and language identification. Texts are made up for the tests."""
 
+import hashlib
 import random
 
 import numpy as np
@@ -25,6 +26,10 @@ def test_encoding_equals_the_library_and_decodes_back(spark, tokenizer_file):
     for row in frame.withColumn("back", bpe.decode_ids(F.col("ids"), tokenizer_file)).collect():
         assert np.frombuffer(row.ids, "<u4").tolist() == library.encode(row.text or "", add_special_tokens=False).ids
         assert row.back == (row.text or "")
+    checked = frame.select("text", "ids", bpe.encode_and_check(F.col("text"), tokenizer_file).alias("made"))
+    for row in checked.collect():
+        assert row.made.ids == row.ids
+        assert row.made.decoded_sha256 == hashlib.sha256((row.text or "").encode()).hexdigest()
 
 
 @pytest.mark.parametrize("size,vocabulary", [(0, 5), (1, 1), (3000, 7), (5000, 70_000)])
