@@ -1,20 +1,29 @@
 """Removal of repeated lines across documents, near repeats included.
 
 A line goes when an earlier line, anywhere in the table, equals it or differs
-from it by one edit (one character inserted, deleted or replaced). Documents are
-ordered by id and lines by their place, so the first of each kind stays. In short
-lines one character can make another word or number, so they go only when equal.
+from it by few edits (characters inserted, deleted or replaced). The edits allowed
+grow with the shorter line: one for every EDIT_CHARS characters, less one, and
+one at least. Documents are ordered by id and lines by their place, so the first
+of each kind stays. In short lines one character can make another word or number,
+so they go only when equal.
 
-Equal lines are found by grouping on a 128-bit hash. For near repeats each
-distinct line is cut into two segments, one more than the edits allowed: one
+Equal lines are found by grouping on a 128-bit hash.
+
+Where one edit is allowed, each distinct line is cut into two segments: one
 edit leaves at least one segment whole, so two near lines meet in an index of
 (line length, segment number, segment). A line is looked up under its own length
-and under the length one shorter. Lines that meet are verified with the edit
-distance, computed in a band of the allowed width.
-
-Segments that very many lines share are not paired. There the other segment
-decides: two lines are near when these rests are equal after one character is
-left out, which a grouping finds without any pair.
+and under the length one shorter. Segments that very many lines share are not
+paired. There the other segment decides: two lines are near when these rests are
+equal after one character is left out, which a grouping finds without any pair.
+
+Where more edits are allowed, they are always fewer than the segments of
+EDIT_CHARS characters that the shorter line has, so one segment is whole in both
+lines, though it may have moved. Pieces of the lines are indexed at places whose
+distances take every value modulo CYCLE; however far a segment moved, both lines
+have one of its pieces in the index. Lines that share a piece are first compared
+with the earliest line that has it, and only those still not settled with the
+others. All that meet are verified with the edit distance, computed in a band of
+the allowed width.
 
 Null texts stay null and blank lines stay. A text whose every line is a repeat
 becomes empty.
@@ -22,7 +31,7 @@ becomes empty.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from periodshift.llm.components import save
@@ -32,6 +41,18 @@ from periodshift.session import work_dir
 #: Shorter lines are not compared with near ones.
 NEAR_CHARS = 20
 
+#: Characters of a line for each edit allowed.
+EDIT_CHARS = 25
+
+#: Pieces start at these places of every cycle; any shift takes one of them to another.
+CYCLE, STARTS = 13, (0, 1, 3, 9)
+#: A segment of EDIT_CHARS characters holds a whole cycle of pieces of this size.
+PIECE = EDIT_CHARS - CYCLE + 1
+#: Shortest line in which more than one edit is allowed.
+LONG_CHARS = 3 * EDIT_CHARS
+#: Lines are read in stretches of so many cycles.
+STRETCH = 20 * CYCLE
+
 #: Lines under one segment that are still compared in pairs.
 PAIRED_LINES = 32
 
@@ -54,7 +75,8 @@ def _segment_keys(near_chars: int) -> Column:
     """Index entries of a line: its own two segments, and those of lines one shorter.
 
     long says that the line is looked up as one character longer than the entry.
-    Lines of fewer than near_chars characters have no entries.
+    Lines of fewer than near_chars characters have no entries, nor have lines that
+    are near to others only by the longer measure.
     """
     def entry(length, number, segment, long):
         return F.struct(F.xxhash64(length, F.lit(number), segment).alias("key"),
@@ -66,7 +88,7 @@ def _segment_keys(near_chars: int) -> Column:
         entry(n, 1, F.substr(text, half + 1), False),
         entry(n - 1, 0, F.substr(text, F.lit(1), shorter), True),
         entry(n - 1, 1, F.substr(text, shorter + 2), True))
-    return F.filter(entries, lambda _: n >= near_chars)
+    return F.filter(entries, lambda _: (n >= near_chars) & (n <= LONG_CHARS))
 
 
 def _near_pairs(entries: DataFrame, texts: DataFrame) -> DataFrame:
@@ -105,6 +127,54 @@ def _near_in_crowds(entries: DataFrame, texts: DataFrame, folder: str) -> DataFr
     return marks.join(first, ["mark", "gap"]).where(earlier < place).select(*_LINE).distinct()
 
 
+def _pieces(lines: DataFrame) -> DataFrame:
+    """(key, number, place, size) of the indexed pieces of numbered lines."""
+    stretch = F.explode(F.sequence(F.lit(0), F.col("size") - PIECE, F.lit(STRETCH)))
+    starts = F.array(*[F.lit(cycle + start) for cycle in range(0, STRETCH, CYCLE) for start in STARTS])
+    cut = lines.select("number", "size", "text", stretch.alias("from")).select(
+        "number", "size", "from", F.substr("text", F.col("from") + 1, F.lit(STRETCH + PIECE - 1)).alias("part"))
+    cut = cut.select("*", F.explode(starts).alias("start")).where(F.col("from") + F.col("start") <= F.col("size") - PIECE)
+    return cut.select(F.xxhash64(F.substr("part", F.col("start") + 1, F.lit(PIECE))).alias("key"), "number",
+                      (F.col("from") + F.col("start")).alias("place"), "size")
+
+
+def _within_edits(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """(number) of the later lines b of pairs (a, b) that are near the earlier line a."""
+    for end in ("a", "b"):
+        pairs = pairs.join(lines.select(F.col("number").alias(end), F.col("text").alias(f"{end}_text"),
+                                        F.col("size").alias(f"{end}_size")), end)
+    edits = f"CAST(least(a_size, b_size) DIV {EDIT_CHARS} - 1 AS INT)"
+    # Equal texts are rows that repeat id and text, which count as one document.
+    return pairs.where(f"levenshtein(a_text, b_text, {edits}) > 0").select(F.col("b").alias("number")).distinct()
+
+
+def _near_long_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """(doc, line) of the distinct long lines (doc, line, text) that are near an earlier one."""
+    lines = save(lines.orderBy(*_LINE).select(
+        F.monotonically_increasing_id().alias("number"), *_LINE, "text", F.char_length("text").alias("size")),
+        f"{folder}/long-lines")
+    # Numbers follow the order of the lines.
+    same = Window.partitionBy("key")
+    shared = _pieces(lines).select("*", F.min(F.struct("number", "place", "size")).over(same).alias("first"),
+                                   F.max("number").over(same).alias("last"))
+    shared = save(shared.where("first.number < last").drop("last"), f"{folder}/shared-pieces")
+
+    def fits(place, size):
+        edits = f"(least(size, {size}) DIV {EDIT_CHARS} - 1)"
+        return f"abs(size - {size}) <= {edits} AND abs(place - {place}) <= {edits}"
+    led = shared.where("first.number < number").where(fits("first.place", "first.size"))
+    led = save(led.select(F.col("first.number").alias("a"), F.col("number").alias("b")).distinct(), f"{folder}/led")
+    settled = save(_within_edits(led, lines), f"{folder}/settled")
+
+    later = shared.where("first.number < number").join(settled, "number", "left_anti")
+    earlier = shared.select("key", F.col("number").alias("a"), F.col("place").alias("a_place"),
+                            F.col("size").alias("a_size"))
+    pairs = later.join(earlier, "key").where("a < number").where(fits("a_place", "a_size"))
+    pairs = pairs.select("a", F.col("number").alias("b")).distinct().join(led, ["a", "b"], "left_anti")
+    more = save(_within_edits(save(pairs, f"{folder}/pairs"), lines), f"{folder}/more")
+    return lines.select("number", *_LINE).join(settled.union(more), "number").select(*_LINE)
+
+
 def repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "text",
                    near_chars: int = NEAR_CHARS) -> DataFrame:
     """(doc, line) of every line, numbered from 1, that repeats an earlier one.
@@ -120,8 +190,12 @@ def repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "text",
         F.min(F.struct(*_LINE)).alias("first"), F.count("*").alias("copies"), F.any_value("entries").alias("entries"))
     distinct = save(distinct, f"{folder}/distinct")
     copied = distinct.where("copies > 1").select("h1", "h2", "first")
-    exact = numbered.select(*_LINE, *codes).join(broadcast_if_small(copied), ["h1", "h2"]).where(
+    copied = broadcast_if_small(copied)
+    exact = numbered.select(*_LINE, *codes).join(copied, ["h1", "h2"]).where(
         F.struct(*_LINE) != F.col("first")).select(*_LINE)
+    long = numbered.where(F.char_length("text") >= max(LONG_CHARS, near_chars)).select(*_LINE, "text", *codes)
+    long = long.join(copied, ["h1", "h2"], "left").where(F.coalesce(F.struct(*_LINE) == F.col("first"), F.lit(True)))
+    near_long = _near_long_lines(long.select(*_LINE, "text"), folder)
 
     entries = distinct.select("first.*", F.inline("entries"))
     crowds = entries.groupBy("key").agg(F.count("*").alias("lines"), F.min("long").alias("only_long"))
@@ -136,7 +210,7 @@ def repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "text",
     texts = save(texts, f"{folder}/texts")
     near = _near_pairs(met.where(F.col("lines") <= PAIRED_LINES), texts)
     crowded = _near_in_crowds(met.where(F.col("lines") > PAIRED_LINES), texts, folder)
-    return save(exact.union(near).union(crowded).distinct(), f"{folder}/repeated")
+    return save(exact.union(near).union(crowded).union(near_long).distinct(), f"{folder}/repeated")
 
 
 def drop_repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "text",

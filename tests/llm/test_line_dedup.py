@@ -57,6 +57,36 @@ def test_random_lines_equal_brute_force(spark, monkeypatch, paired):
     assert clean(spark, rows) == brute_force(rows)
 
 
+def edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_allowed_edits_grow_with_the_line(spark):
+    # Made-up lines with spread edits, around the number allowed.
+    draw = random.Random(5)
+    lines = []
+    for size in (74, 75, 76, 99, 100, 130, 260, 410):
+        base = [draw.choice("abcdefghé ") for _ in range(size)]
+        lines.append("".join(base))
+        for count in range(1, size // 25 + 2):
+            changed = list(base)
+            for i in range(count):
+                at = (2 * i + 1) * size // (2 * count)
+                changed[at] = draw.choice(["", "X", changed[at] + "Y"])
+            lines.append("".join(changed))
+    draw.shuffle(lines)
+    kept = [b for i, b in enumerate(lines) if not any(
+        edits(a, b) <= max(1, min(len(a), len(b)) // 25 - 1) for a in lines[:i])]
+    assert 8 <= len(kept) < len(lines) - 8
+    found = clean(spark, list(enumerate(lines)), near_chars=20)
+    assert [found[i] for i in range(len(lines)) if found[i]] == kept
+
+
 def test_short_lines_go_only_when_equal(spark):
     rows = [(1, "Total: 12\nThe total of the year is 12."), (2, "Total: 13\nThe total of the year is 13."),
             (3, "Total: 12\nThe total of the year is 1.")]
@@ -72,5 +102,12 @@ def test_repeated_and_null_ids_keep_their_own_lines(spark):
                      (5, "fourth line\nfifth line", 0), (5, "third line", 1), (7, "seventh line", 1)]
 
 
+def test_copies_of_a_row_keep_their_long_lines(spark):
+    text = " ".join(f"word{i}" for i in range(30))
+    rows = [(1, text), (1, text), (2, text.replace("word2", "wort2", 3))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.text for r in drop_repeated_lines(frame).collect()) == ["", text, text]
+
+
 def test_empty_table(spark):
     assert clean(spark, []) == {}
