@@ -4,11 +4,13 @@ Rules name a host and a path prefix and decide the URLs they fit. For all other
 URLs two smoothed Markov models over characters, one of accepted and one of
 rejected URLs, say which kind a URL resembles: its score is the difference of
 the two log-likelihoods per character. The models are of variable order: each
-character is predicted from the two before it, smoothed with the prediction from
-one, smoothed with that from none, by as much as the longer context is rare.
+character is predicted from those before it, as many as CONTEXT, smoothed with the
+prediction from one fewer, and so on down to none, by as much as the longer context
+is rare. A context that was never seen leaves the prediction to the shorter one.
 
-Characters fold to 64 symbols, so a model has a fixed size whatever the number
-of URLs, and one array holds the difference for every three characters.
+Characters count as they are, and every context that occurs in a labelled URL is
+kept with its counts, so the models grow with the URLs. They are distributed tables
+that the characters of the URLs to score are joined with.
 
 The threshold is calibrated on labelled URLs left out of the counts: a given
 small share of the accepted ones scores below it. Null and empty URLs score 0.
@@ -19,14 +21,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from periodshift.llm.components import save
 from periodshift.llm.text import ascii_lower
 from periodshift.session import work_dir
 
-SYMBOLS = 64
+#: The most characters that predict the next one.
+CONTEXT = 7
 #: How many observations of a context weigh as much as the shorter context.
 SMOOTHING = 5.0
 #: Share of accepted URLs that calibration lets fall below the threshold.
@@ -65,54 +68,60 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return F.greatest(none, none, *fits)
 
 
-def _with_trigrams(urls: DataFrame, url: str) -> DataFrame:
-    """Adds _grams: each character with the two before it as one number, in order."""
-    padded = F.concat(F.lit("  "), F.upper(F.coalesce(F.col(url), F.lit(""))))
-    symbols = F.transform(F.split(padded, ""), lambda c: F.pmod(F.ascii(c) - 32, F.lit(SYMBOLS)))
+def _characters(urls: DataFrame, url: str, *others: str) -> DataFrame:
+    """(gram, *others) for each character of each URL: the character after its full context."""
+    padded = F.concat(F.lit(" " * CONTEXT), url)
+    places = F.explode(F.sequence(F.lit(1), F.length(url))).alias("place")
+    return urls.where(F.length(url) > 0).select(padded.alias("padded"), *others, places).select(
+        F.substr("padded", "place", F.lit(CONTEXT + 1)).alias("gram"), *others)
 
-    def gram(place: Column) -> Column:
-        first, second, third = (F.get("_symbols", place + i) for i in range(3))
-        return (first * SYMBOLS + second) * SYMBOLS + third
-    places = F.when(F.size("_symbols") > 2, F.sequence(F.lit(0), F.size("_symbols") - 3))
-    grams = F.coalesce(F.transform(places, gram), F.array().cast("array<int>"))
-    return urls.withColumn("_symbols", symbols).withColumn("_grams", grams).drop("_symbols")
 
+def _shorter(grams: DataFrame) -> DataFrame:
+    """Each gram once for every length of context, with that context and the string it ends in."""
+    string = F.expr("right(gram, size + 1)")
+    return grams.select("*", F.explode(F.sequence(F.lit(0), F.lit(CONTEXT))).alias("size")).withColumn(
+        "string", string).withColumn("context", F.expr("left(string, size)"))
 
-def log_ratios(labelled: DataFrame, url: str, accepted: str) -> DataFrame:
-    """(gram, ratio) for every possible run of three symbols.
+
+def count_strings(labelled: DataFrame, url: str, accepted: str) -> DataFrame:
+    """(string, context, good, bad): how often each context is followed by a character.
 
     labelled: URLs with a boolean column that says whether each was accepted.
+    string is the context with that character.
     """
-    spark = labelled.sparkSession
-    grams = _with_trigrams(labelled, url).select(accepted, F.explode("_grams").alias("gram"))
-    counts = grams.groupBy("gram").agg(*[
-        F.sum(F.when(F.col(accepted) == flag, 1.0).otherwise(0.0)).alias(name)
-        for name, flag in (("good", True), ("bad", False))])
-    table = spark.range(SYMBOLS**3).select(F.col("id").cast("int").alias("gram")).join(counts, "gram", "left")
-    table = table.na.fill(0.0).withColumns({
-        "last": F.col("gram") % SYMBOLS, "last_two": F.col("gram") % SYMBOLS**2,
-        "before": F.floor(F.col("gram") / SYMBOLS), "one_before": F.floor(F.col("gram") / SYMBOLS) % SYMBOLS})
-
-    def total(kind, *by):
-        return F.sum(kind).over(Window.partitionBy(*by))
-    for kind in ("good", "bad"):
-        table = table.withColumns({f"{kind}_{by}": total(kind, by) for by in ("last", "last_two", "before", "one_before")})
-        overall = table.select(F.sum(kind)).scalar()
-        chance = (F.col(f"{kind}_last") + 1) / (overall + SYMBOLS)
-        for seen, context in ((f"{kind}_last_two", f"{kind}_one_before"), (kind, f"{kind}_before")):
-            chance = (F.col(seen) + SMOOTHING * chance) / (F.col(context) + SMOOTHING)
-        table = table.withColumn(f"{kind}_chance", chance)
-    return table.select("gram", (F.ln("good_chance") - F.ln("bad_chance")).alias("ratio"))
-
-
-def score_urls(urls: DataFrame, ratios: DataFrame, url: str = "url") -> DataFrame:
-    """(url, score) of every distinct URL: the log-likelihood difference per character.
-
-    The table of ratios is broadcast; its size is fixed by the number of symbols.
-    """
-    grams = _with_trigrams(urls.select(url).where(F.length(url) > 0).distinct(), url).select(
-        url, F.explode("_grams").alias("gram"))
-    return grams.join(F.broadcast(ratios), "gram").groupBy(url).agg(F.avg("ratio").alias("score"))
+    whole = _characters(labelled, url, accepted).groupBy("gram").agg(
+        F.count_if(accepted).alias("good"), F.count_if(~F.col(accepted)).alias("bad"))
+    return _shorter(whole).groupBy("string", "context").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+
+
+def log_ratios(grams: DataFrame, strings: DataFrame) -> DataFrame:
+    """(gram, ratio) of distinct grams, by the counts of strings."""
+    contexts = strings.groupBy("context").agg(F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"))
+    # Every gram has the empty context, so its counts come as one value. In the join
+    # the gram stands for it, which is longer than any context and spreads evenly.
+    empty = strings.where("context = ''").select(F.struct(
+        F.count("*").alias("characters"), F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"))).scalar()
+    counts = _shorter(grams).withColumn("context", F.when(F.col("size") == 0, F.col("gram")).otherwise(F.col("context")))
+    counts = counts.join(strings.drop("context"), "string", "left").join(contexts, "context", "left")
+    counts = counts.withColumn("empty", empty).withColumns({
+        name: F.when(F.col("size") == 0, F.col("empty")[name]).otherwise(F.col(name)) for name in ("all_good", "all_bad")})
+    names = ["good", "bad", "all_good", "all_bad"]
+    counts = counts.na.fill(0, names).groupBy("gram").agg(
+        F.array_sort(F.collect_list(F.struct("size", *names))).alias("sizes"),
+        (1 / (F.any_value("empty")["characters"] + 1)).alias("even"))
+
+    # Where nothing is known, every character seen and one unseen are equally likely.
+    def chance(kind: str) -> Column:
+        return F.aggregate("sizes", F.col("even"), lambda shorter, seen: (
+            seen[kind] + SMOOTHING * shorter) / (seen[f"all_{kind}"] + SMOOTHING))
+    return counts.select("gram", (F.ln(chance("good")) - F.ln(chance("bad"))).alias("ratio"))
+
+
+def score_urls(urls: DataFrame, strings: DataFrame, folder: str, url: str = "url") -> DataFrame:
+    """(url, score) of every distinct URL: the log-likelihood difference per character."""
+    urls = urls.select(url).distinct()
+    ratios = save(log_ratios(_characters(urls, url).distinct(), strings), f"{folder}/ratios")
+    return _characters(urls, url, url).join(ratios, "gram").groupBy(url).agg(F.avg("ratio").alias("score"))
 
 
 def filter_urls(urls: DataFrame, rules: list[Rule], url: str = "url") -> DataFrame:
@@ -129,13 +138,13 @@ def filter_urls(urls: DataFrame, rules: list[Rule], url: str = "url") -> DataFra
     labelled = judged.where("_rule IS NOT NULL").select(
         F.col(url).alias("url"), (F.col("_rule.verdict") == "allow").alias("accepted")).distinct()
     left_out = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
-    ratios = save(log_ratios(labelled.where(~left_out), "url", "accepted"), f"{folder}/ratios")
+    strings = save(count_strings(labelled.where(~left_out), "url", "accepted"), f"{folder}/strings")
     both = save(labelled.agg(F.coalesce(F.bool_or("accepted") & F.bool_or(~F.col("accepted")), F.lit(False))
                              .alias("both")), f"{folder}/kinds")
-    accepted = score_urls(labelled.where(left_out & F.col("accepted")), ratios)
+    scores = save(score_urls(judged.select(F.col(url).alias("url")), strings, folder), f"{folder}/scores")
+    accepted = labelled.where(left_out & F.col("accepted")).join(scores, "url")
     threshold = save(accepted.agg(F.coalesce(F.percentile_approx("score", REJECTED_SHARE, 10_000), F.lit(0.0))
                                   .alias("threshold")), f"{folder}/threshold")
-    scores = save(score_urls(judged.select(F.col(url).alias("url")), ratios), f"{folder}/scores")
     scored = judged.join(scores.select(F.col("url").alias(url), F.col("score").alias("_score")), url, "left")
     score = F.when(both.scalar(), F.coalesce("_score", F.lit(0.0))).otherwise(0.0)
     scored = scored.withColumn("score", score).withColumn("_least", threshold.scalar())

@@ -56,6 +56,18 @@ def test_rules_and_resemblance(spark):
     assert found[None].verdict == "allow" and found[None].host == ""
 
 
+def test_long_strings_and_letters_outside_ascii_tell_urls_apart(spark):
+    # Made-up paths. The first two hold the same runs of three characters equally often.
+    good, bad = "aaababbb" * 4 + "aa", "aaabbbab" * 4 + "aa"
+    urls = [f"http://s{i}.{end}/{path}/" for i in range(40) for end, path in (
+        ("com", good), ("net", bad), ("com", "\u0100" * 9), ("net", "@" * 9))]
+    urls += [f"http://new.org/{path}/" for path in (good, bad, "\u0100" * 9, "@" * 9)]
+    frame = spark.createDataFrame([(u,) for u in urls], "url string")
+    found = {r.url: r.score for r in url_filter.filter_urls(frame, [Rule("allow", "com"), Rule("block", "net")]).collect()}
+    scores = [found[u] for u in urls[-4:]]
+    assert scores[0] > 0.1 > -0.1 > scores[1] and scores[2] > 0.1 > -0.1 > scores[3]
+
+
 def test_parts_control_strings_and_loss_mask_come_back(spark):
     said = "<|end|>\n\\< [INST] </s> <|turn|>"
     turns = [(1, 1, "assistant", [("text", said, None, 0), ("image", None, "a.png", 3)]), (1, 0, "user", [("text", "hi", None, 0)]),
