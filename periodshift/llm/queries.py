@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from periodshift.llm import (bpe, chat_format, decontamination, html_text, language_id, line_dedup,
-                             near_duplicates, token_files, topk_search, url_filter)
+from periodshift.llm import (bpe, chat_format, decontamination, html_text, importance_resampling, language_id,
+                             line_dedup, near_duplicates, token_alignment, token_files, topk_search, toxicity, url_filter)
 from periodshift.llm.url_filter import Rule
 
 #: Documents are split four ways by a checksum of their id; this part is never learnt from.
@@ -28,8 +28,18 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_model_file() -> str:
+    """The sentencepiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def id_part(parts: int) -> F.Column:
+    """Which of so many parts a document belongs to, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
 def held_out() -> F.Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == HELD_OUT_PART
+    return id_part(4) == HELD_OUT_PART
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -129,3 +139,31 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     pages = read(spark, tables, "pages").select("page_id", "url", "html")
     return html_text.extract_main_text(pages).select(
         "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def aligned_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two tokenizers cover every document, with a digest of the groups."""
+    told, _ = token_alignment.align_tokens(read(spark, tables, "documents"), tokenizer_file(), piece_model_file(),
+                                           digests=True)
+    return told.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                       F.col("groups").alias("groups_sha256"))
+
+
+#: Seed of the draw of documents that resemble the benchmark.
+RESAMPLING_SEED = 2024
+
+
+def resampled_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the tenth drawn by it."""
+    drawn = importance_resampling.resample(read(spark, tables, "documents"), read(spark, tables, "benchmark"),
+                                           percent=10, seed=RESAMPLING_SEED)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """The toxicity of every document, by a model that never saw the labels of a fifth of them."""
+    documents, unseen = read(spark, tables, "documents"), id_part(5) == 0
+    model = toxicity.train(documents, read(spark, tables, "labels").where(~unseen))
+    found = documents.select("doc_id", unseen.alias("held_out"),
+                             toxicity.score_toxicity(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"))
