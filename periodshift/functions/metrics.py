@@ -101,6 +101,32 @@ def productivity_metrics() -> list[Metric]:
     ]
 
 
+def measures() -> dict[str, Column]:
+    """The row values whose sums and counts make up every metric but the distinct counts."""
+    return {
+        "submissions": F.col("total_submission_count"),
+        "duration": F.col("avg_submission_duration_minutes"),
+        "first_good": F.col("first_good_submission_percentage"),
+        "rejected": F.try_divide("total_rejection_count", "total_submission_count"),
+        "score": F.col("avg_score"),
+        "rework": F.col("avg_rework_submission_duration_minutes"),
+    }
+
+
+def metrics_from_totals() -> dict[str, Column]:
+    """Those metrics from columns ``<measure>_sum`` and ``<measure>_count`` of any stretch of days."""
+    def mean(name: str) -> Column:
+        return F.try_divide(f"{name}_sum", f"{name}_count")
+    return {
+        "num_submissions": F.col("submissions_sum"),
+        "submission_rate_mins": F.try_divide("submissions_sum", mean("duration")),
+        "avg_first_good_submission_rate": mean("first_good"),
+        "avg_rejection_rate": mean("rejected"),
+        "avg_quality_score": mean("score"),
+        "avg_rework_time": mean("rework"),
+    }
+
+
 def sketched(value: Column) -> Column:
     """A value as a sketch takes it in; sketches pass over empty strings."""
     return F.concat(F.lit("v"), value.cast("string"))

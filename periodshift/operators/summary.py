@@ -28,11 +28,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from periodshift.functions.dates import PeriodBounds
-from periodshift.functions.metrics import Metric
+from periodshift.functions.metrics import Metric, measures, metrics_from_totals
 
 CURRENT_ROWS = "_current_rows"
 PREVIOUS_ROWS = "_previous_rows"
@@ -112,6 +112,55 @@ def summarise_weekly_windows(activity: DataFrame, keys: Sequence[str], metrics:
     return _pivot_periods(both, ["as_of", *keys], metrics)
 
 
+def summarise_daily_windows(activity: DataFrame, keys: Sequence[str], metrics: Sequence[Metric],
+                            first_as_of: dt.date, last_as_of: dt.date, days: int = 7,
+                            date_col: str = "delivery_date") -> DataFrame:
+    """``summarise_two_periods`` for every day as report date, ``as_of`` first.
+
+    Periods of neighbouring days overlap. Each row is aggregated once, into its
+    day; a day's sums then count for the ``days`` report dates after it. Distinct
+    values can't be added up like that. A value seen on a day counts until
+    ``days`` later or until it is seen again, whichever comes first, so it enters
+    and leaves every period once, and running sums of entries and exits are exact.
+    """
+    first_window = first_as_of - dt.timedelta(days=days)
+    day = F.col(date_col)
+    rows = activity.where(day.between(F.lit(first_window - dt.timedelta(days=days)),
+                                      F.lit(last_as_of - dt.timedelta(days=1)))).withColumn("_day", day)
+    values = measures()
+    totals = [f"{name}_{part}" for name in values for part in ("sum", "count")]
+    per_day = rows.groupBy(*keys, "_day").agg(F.count(F.lit(1)).alias("_rows"), *[
+        total(value).alias(f"{name}_{part}") for name, value in values.items()
+        for part, total in (("sum", F.sum), ("count", F.count))])
+    counted = {m.name: m.distinct_of for m in metrics if m.distinct_of}
+    sums = per_day.select(*keys, F.explode(F.sequence(F.date_add("_day", 1), F.date_add("_day", days))).alias("as_of"),
+                          "_rows", *totals, *[F.lit(0).alias(name) for name in counted])
+
+    seen = rows.select(*keys, "_day", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("_metric"), F.col(column).cast("string").alias("_value"))
+        for name, column in counted.items()]))).where(F.col("_value").isNotNull()).distinct()
+    again = F.lead("_day").over(Window.partitionBy(*keys, "_metric", "_value").orderBy("_day"))
+    leaves = F.date_add(F.least(F.date_add("_day", days), again), 1)
+    steps = seen.withColumn("_leaves", leaves).select(*keys, "_metric", F.inline(F.array(
+        F.struct(F.date_add("_day", 1).alias("as_of"), F.lit(1).alias("_step")),
+        F.struct(F.col("_leaves").alias("as_of"), F.lit(-1).alias("_step")))))
+    changes = steps.groupBy(*keys, "as_of").agg(
+        *[F.sum(F.when(F.col("_metric") == name, F.col("_step")).otherwise(0)).alias(name) for name in counted])
+
+    # A key has one row per date from here on.
+    both = sums.unionByName(changes, allowMissingColumns=True).groupBy(*keys, "as_of").agg(
+        *[F.sum(c).alias(c) for c in ("_rows", *totals, *counted)])
+    upto = Window.partitionBy(*keys).orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
+    running = both.select(*keys, "as_of", "_rows", *totals, *[F.sum(name).over(upto).alias(name) for name in counted])
+    windows = running.where("_rows > 0").select(
+        *keys, "as_of", "_rows", *counted, *[column.alias(name) for name, column in metrics_from_totals().items()])
+    roles = F.array(F.struct(F.col("as_of").alias("_report"), F.lit(True).alias(_IS_CURRENT)),
+                    F.struct(F.date_add("as_of", days).alias("_report"), F.lit(False).alias(_IS_CURRENT)))
+    reported = windows.select("*", F.inline(roles)).drop("as_of").withColumnRenamed("_report", "as_of")
+    return _pivot_periods(reported.where(F.col("as_of").between(F.lit(first_as_of), F.lit(last_as_of))),
+                          ["as_of", *keys], metrics)
+
+
 def request_days(requests: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """Expand (as_of, period_days) requests into one row per covered date.
 

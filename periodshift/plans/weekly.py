@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from periodshift.functions.dates import PeriodBounds, period_bounds
+from periodshift.functions.dates import PeriodBounds, period_bounds, to_date
 from periodshift.functions.metrics import Metric, approximate_counts, productivity_metrics
 from periodshift.operators import counts as count_ops
 from periodshift.operators import movers, summary
@@ -54,15 +54,16 @@ def detail_of(activity: DataFrame, bounds: PeriodBounds,
     return movers.metric_detail(movement_of(activity, bounds, keys, metrics), keys, metrics)
 
 
-def payload_of(activity: DataFrame, bounds: PeriodBounds,
-               movement: DataFrame | None = None) -> DataFrame:
+def payload_of(activity: DataFrame, bounds: PeriodBounds, movement: DataFrame | None = None,
+               headline: DataFrame | None = None) -> DataFrame:
     """The report payload: each metric's top and bottom mover with its label,
-    the all-time headline counts and the four period labels."""
+    the all-time headline counts and the four period labels. ``headline`` gives
+    stored counts; by default all activity is counted."""
     metrics = productivity_metrics()
     if movement is None:
         movement = movement_of(activity, bounds, PROJECT_KEYS, metrics)
-    return build_payload(movement, count_ops.headline_counts(activity), PROJECT_KEYS, metrics,
-                         F.lit(bounds.as_of), F.lit(bounds.days))
+    headline = count_ops.headline_counts(activity) if headline is None else headline
+    return build_payload(movement, headline, PROJECT_KEYS, metrics, F.lit(bounds.as_of), F.lit(bounds.days))
 
 
 # Plans: (spark, tables_dir, ...) -> DataFrame.
@@ -123,6 +124,16 @@ def four_week_movement_table(spark: SparkSession, tables_dir: str, as_of=None) -
     return movement_table(spark, tables_dir, as_of, days=28)
 
 
+def calendar_week_movement_table(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """The movement table between the last two whole Monday-to-Sunday weeks that
+    ended before ``as_of``, by default the last day with activity."""
+    activity = read_activity(spark, tables_dir)
+    if as_of is None:
+        as_of = (latest_report_date(activity) or dt.date.today()) - dt.timedelta(days=1)
+    day = to_date(as_of)
+    return movement_of(activity, period_bounds(day - dt.timedelta(days=day.weekday()), 7))
+
+
 def agent_movement_table(spark: SparkSession, tables_dir: str, as_of=None,
                          days: int = 7) -> DataFrame:
     """The movement table per agent code instead of per project."""
