@@ -4,8 +4,12 @@ A text is the average of the embeddings of its hashed subwords (short byte
 sequences of its letters), and a linear softmax turns that average into one
 probability per language. Embeddings and softmax are trained together by
 stochastic gradient descent in numpy on a bounded sample of labelled texts.
-Part of the sample is held back to calibrate the probabilities and to set the
-score below which a prediction is rejected.
+Part of the sample is held back to calibrate the probabilities and the rejection.
+
+The softmax always favours some language, also for text in none of them. What
+tells such text is how usual its subwords are in the sample: a text is rejected
+when they are rarer on average than in nearly all held-back texts. Texts that mix
+known languages stay.
 
 Texts that are null or hold no letter get the language `und`, score 0, and are
 rejected. An empty training table gives a model that says `und` for all texts.
@@ -33,10 +37,12 @@ DIMENSIONS = 16
 EPOCHS = 4
 BATCH = 32
 LEARNING_RATE = 2.0
-#: Share of right predictions on held-back texts that calibration may reject.
+#: Share of held-back texts that may be less familiar than the limit.
 REJECTED_SHARE = 0.001
-#: A score this many times that of a blind guess is never rejected.
-ABOVE_GUESSING = 1.2
+#: Distance of the limit from there, in standard deviations of their familiarity.
+MARGIN = 2
+#: Usual subwords that every text is credited with, so a few odd ones don't reject a short text.
+CREDIT = 20
 
 # ASCII letters in lower case; other ASCII becomes a space; bytes of non-ASCII
 # characters stay as they are.
@@ -84,20 +90,26 @@ class LanguageModel:
     scores: np.ndarray      # buckets x languages: embedding times softmax weights
     bias: np.ndarray
     sharpness: float        # factor on the logits that fits held-back texts best
-    threshold: float        # predictions scoring lower are rejected
+    usual: np.ndarray       # log frequency of every bucket in the sample, less its mean
+    least_familiar: float   # texts whose subwords are less usual are rejected
 
-    def predict(self, text: str | None) -> tuple[str, float]:
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """The language of a text, its probability, and whether the text is rejected."""
         if not self.languages or not has_letter(text):
-            return UNKNOWN, 0.0
-        probabilities = _softmax(self.sharpness * self._logits(text))
-        best = int(np.argmax(probabilities))
-        return self.languages[best], float(probabilities[best])
-
-    def _logits(self, text: str) -> np.ndarray:
+            return UNKNOWN, 0.0, True
         counts = subword_counts(text)
         used = np.flatnonzero(counts)
         weights = counts[used].astype(np.float32)
-        return weights @ self.scores[used] / max(1.0, float(weights.sum())) + self.bias
+        logits = weights @ self.scores[used] / max(1.0, float(weights.sum())) + self.bias
+        probabilities = _softmax(self.sharpness * logits)
+        best = int(np.argmax(probabilities))
+        return (self.languages[best], float(probabilities[best]),
+                familiarity(used, counts[used], self.usual) < self.least_familiar)
+
+
+def familiarity(buckets: np.ndarray, counts: np.ndarray, usual: np.ndarray) -> float:
+    """How usual a text's subwords are; 0 for a text like the sample."""
+    return float(counts @ usual[buckets] / (counts.sum() + CREDIT))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -127,18 +139,20 @@ def fit(texts: list[str], labels: list[str], seed: int = 7) -> LanguageModel:
     known = [(t, l) for t, l in zip(texts, labels, strict=True) if has_letter(t)]
     languages = tuple(sorted({l for _, l in known}))
     if not languages:
-        return LanguageModel((), np.zeros((BUCKETS, 0)), np.zeros(0), 1.0, 0.0)
+        return LanguageModel((), np.zeros((BUCKETS, 0)), np.zeros(0), 1.0, np.zeros(BUCKETS), 0.0)
     target = np.array([languages.index(l) for _, l in known])
-    features = []
+    features, found = [], []
     for text, _ in known:
         counts = subword_counts(text)
         bucket = np.flatnonzero(counts)
         count = counts[bucket]
         features.append((bucket, (count / count.sum()).astype(np.float32)))
+        found.append((bucket, count))
     random = np.random.default_rng(seed)
     order = random.permutation(len(known))
     held_back = order[: len(known) // 5]
     used = order[len(held_back):]
+    usual, least_familiar = calibrate_rejection([found[i] for i in used], [found[i] for i in held_back])
     embeddings = random.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     weights = random.normal(0, 0.1, (DIMENSIONS, len(languages))).astype(np.float32)
     bias = np.zeros(len(languages), dtype=np.float32)
@@ -163,28 +177,36 @@ def fit(texts: list[str], labels: list[str], seed: int = 7) -> LanguageModel:
                 scale = 1 / max(float(share @ share), 1e-6)
                 embeddings[bucket] -= rate * 0.1 * scale * np.outer(share, gradient)
     scores = embeddings @ weights
-    if not len(held_back):
-        return LanguageModel(languages, scores, bias, 1.0, 0.0)
-    logits = np.stack([features[i][1] @ scores[features[i][0]] + bias for i in held_back])
-    sharpness, threshold = calibrate(logits, target[held_back])
-    return LanguageModel(languages, scores, bias, sharpness, threshold)
+    sharpness = 1.0
+    if len(held_back):
+        logits = np.stack([features[i][1] @ scores[features[i][0]] + bias for i in held_back])
+        sharpness = calibrate_scores(logits, target[held_back])
+    return LanguageModel(languages, scores, bias, sharpness, usual, least_familiar)
 
 
-def calibrate(logits: np.ndarray, target: np.ndarray) -> tuple[float, float]:
-    """The logit factor with the least log loss, and the rejection threshold.
-
-    The threshold lies where `REJECTED_SHARE` of the right predictions would be
-    lost, and never far above the score of a blind guess: texts that mix
-    languages stay.
-    """
+def calibrate_scores(logits: np.ndarray, target: np.ndarray) -> float:
+    """The logit factor with the least log loss."""
     rows = np.arange(len(target))
     factors = np.geomspace(0.25, 32, 29)
     losses = [-np.log(_softmax(f * logits)[rows, target] + 1e-9).mean() for f in factors]
-    factor = float(factors[int(np.argmin(losses))])
-    probabilities = _softmax(factor * logits)
-    right = probabilities.max(axis=1)[probabilities.argmax(axis=1) == target]
-    threshold = float(np.quantile(right, REJECTED_SHARE)) if right.size else 0.0
-    return factor, min(threshold, ABOVE_GUESSING / logits.shape[1])
+    return float(factors[int(np.argmin(losses))])
+
+
+def calibrate_rejection(sample: list[tuple[np.ndarray, np.ndarray]],
+                        held_back: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, float]:
+    """How usual each bucket is in the sample's (buckets, counts), and the familiarity to ask for.
+
+    Every text of the sample counts alike, however long it is.
+    """
+    shares = np.full(BUCKETS, 0.5 / BUCKETS)
+    for bucket, count in sample:
+        shares[bucket] += count / count.sum()
+    logs = np.log(shares / shares.sum())
+    usual = logs - shares @ logs / shares.sum()
+    found = np.array([familiarity(bucket, count, usual) for bucket, count in held_back])
+    if not found.size:
+        return usual, -np.inf
+    return usual, float(np.quantile(found, REJECTED_SHARE) - MARGIN * found.std())
 
 
 def identify(text: Column, model: LanguageModel) -> Column:
@@ -195,10 +217,9 @@ def identify(text: Column, model: LanguageModel) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
         found = [model.predict(t.as_py()) for t in texts]
         return pa.StructArray.from_arrays(
-            [pa.array([lang for lang, _ in found], pa.string()),
-             pa.array([score for _, score in found], pa.float64()),
-             pa.array([lang == UNKNOWN or score < model.threshold for lang, score in found],
-                      pa.bool_())],
+            [pa.array([lang for lang, _, _ in found], pa.string()),
+             pa.array([score for _, score, _ in found], pa.float64()),
+             pa.array([rejected for _, _, rejected in found], pa.bool_())],
             names=["lang", "score", "rejected"])
 
     # Otherwise a filter on the result would run the model a second time.

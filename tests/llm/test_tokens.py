@@ -77,6 +77,20 @@ def test_language_of_held_out_texts(spark):
         assert row.found.lang == row.lang and row.found.rejected == (row.lang == "und") and 0 <= row.found.score <= 1
 
 
+def test_text_in_no_learnt_language_is_rejected():
+    draw = random.Random(8)
+    parts = {"en": ["the", "ing", "tion", "and", "er", "on"], "de": ["sch", "ung", "ein", "der", "ich", "ver"]}
+
+    def text(letters, length=30):
+        return " ".join("".join(draw.choice(letters) for _ in range(draw.randint(1, 4))) for _ in range(length))
+    labels = ["en", "de"] * 150
+    model = language_id.fit([text(parts[label]) for label in labels], labels)
+    learnt = [text(parts[label]) for label in labels] + [text(parts["en"]) + " " + text(parts["de"]) for _ in range(100)]
+    assert sum(model.predict(t)[2] for t in learnt) <= len(learnt) // 100
+    for letters in ("bcdfghjklmnpqrstvwxz", "абвгдежзиклмнопрст"):
+        assert sum(model.predict(text(letters))[2] for _ in range(100)) >= 95
+
+
 def test_no_labelled_text_gives_no_language(spark):
     model = language_id.train(spark.createDataFrame([], "doc_id long, text string, lang string"))
-    assert model.predict("some text") == ("und", 0.0)
+    assert model.predict("some text") == ("und", 0.0, True)
