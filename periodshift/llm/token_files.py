@@ -23,11 +23,12 @@ import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from periodshift.llm.bpe import CACHED_WORD_CHARS, pack_ids, split_words
@@ -188,8 +189,14 @@ def _encoder(path: str) -> LibraryEncoder:
     return LibraryEncoder(path)
 
 
+def _located(spark: SparkSession, folder: str) -> str:
+    """A folder with the file system that Spark finds it on, which a plain path leaves open."""
+    mark = save(spark.range(1).coalesce(1), f"{folder}/place")
+    return unquote(mark.inputFiles()[0].rsplit("/place/", 1)[0])
+
+
 def _store(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+    return fs.FileSystem.from_uri(folder)
 
 
 def _writer(folder: str, path: str, end_token: int):
@@ -240,8 +247,9 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_tok
 
     Its columns are file, first_id, n_documents, n_tokens and start, the number of
     tokens in all shards before. tokenizer: a byte-level file of the tokenizers
-    library that every executor can read.
+    library that every executor can read. Rows without an id are left out.
     """
+    folder = _located(documents.sparkSession, folder)
     rows = documents.where(F.col(id).isNotNull()).select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     shards = save(rows.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(
         _writer(folder, tokenizer, end_token), "file string, first_id long, n_documents long, n_tokens long"),
@@ -252,6 +260,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_tok
 
 
 def _per_shard(shards: DataFrame, folder: str, read, schema: str) -> DataFrame:
+    folder = _located(shards.sparkSession, folder)
+
     """Apply a function of (shard row, file content) that yields record batches."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = _store(folder)

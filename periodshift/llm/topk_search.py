@@ -30,8 +30,9 @@ from pyspark.sql import functions as F
 BLOCK_ROWS, BLOCK_QUERIES = 8192, 512
 #: Shares of the lists after which the bounds are compared.
 DEPTHS = (0.3, 0.5, 0.7, 0.85)
-#: Groups over which row blocks are spread; every query block goes to each.
-SPREAD = 64
+#: Row blocks are spread over at least so many groups, and over more when a group
+#: would hold more blocks than this. Every query block goes to each group.
+SPREAD, GROUP_BLOCKS = 64, 16
 
 
 def _usable(vector: Column) -> Column:
@@ -122,10 +123,11 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024, i
         return chosen.select(F.col(id).cast("long").alias("id"), whole.alias("vector")).mapInArrow(
             _packed(size), "ids binary, vectors binary")
 
+    spread = max(SPREAD, rows.count() // (BLOCK_ROWS * GROUP_BLOCKS))
     asked = blocks(queries, BLOCK_QUERIES).select(
         F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"),
-        F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("group"))
-    held = blocks(rows, BLOCK_ROWS).withColumn("group", F.pmod(F.xxhash64("ids"), F.lit(SPREAD)).cast("int"))
+        F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("group"))
+    held = blocks(rows, BLOCK_ROWS).withColumn("group", F.pmod(F.xxhash64("ids"), F.lit(spread)).cast("int"))
     found = held.join(asked, "group").drop("group").mapInArrow(_met(k), "query_id long, row_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "row_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(

@@ -30,6 +30,8 @@ from periodshift.session import work_dir
 
 #: The most characters that predict the next one.
 CONTEXT = 7
+#: Characters of a URL that are taken apart at once.
+STRETCH = 500
 #: How many observations of a context weigh as much as the shorter context.
 SMOOTHING = 5.0
 #: Share of accepted URLs that calibration lets fall below the threshold.
@@ -69,11 +71,17 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 
 def _characters(urls: DataFrame, url: str, *others: str) -> DataFrame:
-    """(gram, *others) for each character of each URL: the character after its full context."""
+    """(gram, *others) for each character of each URL: the character after its full context.
+
+    Long URLs are cut into stretches first, so no character carries a whole one.
+    """
     padded = F.concat(F.lit(" " * CONTEXT), url)
-    places = F.explode(F.sequence(F.lit(1), F.length(url))).alias("place")
-    return urls.where(F.length(url) > 0).select(padded.alias("padded"), *others, places).select(
-        F.substr("padded", "place", F.lit(CONTEXT + 1)).alias("gram"), *others)
+    begins = F.explode(F.sequence(F.lit(1), F.length(url), F.lit(STRETCH))).alias("begin")
+    parts = urls.where(F.length(url) > 0).select(padded.alias("padded"), *others, begins).select(
+        F.substr("padded", "begin", F.lit(STRETCH + CONTEXT)).alias("part"), *others)
+    places = F.explode(F.sequence(F.lit(1), F.length("part") - CONTEXT)).alias("place")
+    return parts.select("part", *others, places).select(
+        F.substr("part", "place", F.lit(CONTEXT + 1)).alias("gram"), *others)
 
 
 def _shorter(grams: DataFrame) -> DataFrame:
@@ -119,9 +127,12 @@ def log_ratios(grams: DataFrame, strings: DataFrame) -> DataFrame:
 
 def score_urls(urls: DataFrame, strings: DataFrame, folder: str, url: str = "url") -> DataFrame:
     """(url, score) of every distinct URL: the log-likelihood difference per character."""
-    urls = urls.select(url).distinct()
+    # Characters carry a 128-bit hash of their URL, which is joined back once.
+    hashes = {"h1": F.xxhash64(url), "h2": F.xxhash64(F.lit(7), url)}
+    urls = urls.select(url).distinct().withColumns(hashes)
     ratios = save(log_ratios(_characters(urls, url).distinct(), strings), f"{folder}/ratios")
-    return _characters(urls, url, url).join(ratios, "gram").groupBy(url).agg(F.avg("ratio").alias("score"))
+    scores = _characters(urls, url, *hashes).join(ratios, "gram").groupBy(*hashes).agg(F.avg("ratio").alias("score"))
+    return urls.join(scores, [*hashes]).select(url, "score")
 
 
 def filter_urls(urls: DataFrame, rules: list[Rule], url: str = "url") -> DataFrame:
