@@ -19,10 +19,10 @@ with an end token. Null texts hold that token alone.
 
 from __future__ import annotations
 
-import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import islice
 from urllib.parse import unquote
 
 import numpy as np
@@ -31,7 +31,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from periodshift.llm.bpe import CACHED_WORD_CHARS, pack_ids, split_words
+from periodshift.llm.bpe import CACHED_WORD_CHARS, byte_characters, pack_ids, split_words
 from periodshift.llm.components import save
 from periodshift.session import work_dir
 
@@ -40,9 +40,8 @@ MAGIC = b"WVLT0001"
 SHARD_TOKENS = 1 << 22
 #: Bytes of a plane between two stored counts of ones.
 STEP = 64
-#: Words whose ids a Python worker remembers, and characters it encodes at once.
+#: Words whose ids a Python worker remembers; when full, it forgets the older half.
 WORD_CACHE = 1_000_000
-CHUNK_CHARS = 2_000_000
 
 
 class WaveletMatrix:
@@ -57,13 +56,12 @@ class WaveletMatrix:
         level = ids.astype(np.uint16 if width <= 16 else np.uint32)
         zeros, planes, ones = [], [], []
         for bit in reversed(range(width)):
-            is_one = (level >> bit & 1).astype(bool)
-            plane = np.packbits(is_one, bitorder="little")
+            plane = np.packbits(level & (1 << bit) != 0, bitorder="little")
             planes.append(plane)
             ones.append(_ones_before(plane))
-            low = level[~is_one]
+            low, high = _chosen(level, ~plane), _chosen(level, plane)
             zeros.append(low.size)
-            level = np.concatenate([low, level[is_one]])
+            level = np.concatenate([low, high])
         return cls(len(ids), np.array(zeros, dtype="<u8"), planes, ones)
 
     def _rank(self, plane: int, at: int) -> int:
@@ -119,6 +117,12 @@ class WaveletMatrix:
         return level.astype("<u4")
 
 
+def _chosen(values: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """The values whose bit is set. Arrow filters by packed bits, faster than NumPy by booleans."""
+    mask = pa.Array.from_buffers(pa.bool_(), values.size, [None, pa.py_buffer(bits)])
+    return pa.array(values).filter(mask).to_numpy()
+
+
 def _ones_before(plane: np.ndarray) -> np.ndarray:
     counts = np.add.reduceat(np.bitwise_count(plane), np.arange(0, plane.size, STEP), dtype=np.uint32) if plane.size else []
     return np.concatenate([[0], np.cumsum(counts)]).astype("<u4")
@@ -151,38 +155,38 @@ def read_shard(content: bytes) -> tuple[np.ndarray, np.ndarray, WaveletMatrix]:
     return documents, lengths, WaveletMatrix(size, zeros, [p for p, _ in pairs], [o for _, o in pairs])
 
 
-class LibraryEncoder:
-    """Packed token ids by the tokenizers library, which sees each distinct word once.
+class LibraryEncoder(dict):
+    """Packed token ids by the tokenizers library, whose model sees each word once.
 
-    Byte-level tokenizers encode words independently of each other.
+    Byte-level tokenizers encode words independently of each other. The words
+    encoded so far and their ids are the entries of this dictionary.
     """
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        super().__init__()
         from tokenizers import Tokenizer
         self._library = Tokenizer.from_file(path)
         self._library.no_truncation()
         self._library.no_padding()
+        self._model = self._library.model
         self._special = [t.content for t in self._library.get_added_tokens_decoder().values()]
-        self._words: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self._words) > WORD_CACHE:
-            self._words.clear()
-        split = [None if any(s in t for s in self._special) else split_words(t) for t in texts]
-        new = list(set().union(*filter(None, split)) - self._words.keys())
-        found = dict(zip(new, map(pack_ids, self._ids(new)), strict=True))
-        self._words.update(found)
-        packed = [pack_ids(self._ids([text])[0]) if words is None else b"".join(map(self._words.__getitem__, words))
-                  for text, words in zip(texts, split, strict=True)]
-        for word in found:
-            if len(word) > CACHED_WORD_CHARS:
-                del self._words[word]
+        self._characters = {byte: character for character, byte in byte_characters().items()}
+
+    def encode(self, text: str) -> bytes:
+        if any(s in text for s in self._special):
+            return pack_ids(self._library.encode(text, add_special_tokens=False).ids)
+        if len(self) > WORD_CACHE:
+            for word in list(islice(self, len(self) // 2)):
+                del self[word]
+        return b"".join(map(self.__getitem__, split_words(text)))
+
+    def __missing__(self, word: str) -> bytes:
+        written = word.encode().decode("latin-1").translate(self._characters)
+        packed = pack_ids([token.id for token in self._model.tokenize(written)])
+        if len(word) <= CACHED_WORD_CHARS:
+            self[word] = packed
         return packed
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._library.encode_batch_fast(texts, add_special_tokens=False)]
-
 
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> LibraryEncoder:
@@ -221,21 +225,15 @@ def _writer(folder: str, path: str, end_token: int):
             packed.clear()
             return made
 
-        waiting = 0
+        encode, waiting = _encoder(path).encode, 0
         for batch in batches:
-            texts: list[str] = []
-            chars = 0
             for id_, text in zip(batch["id"], batch["text"], strict=True):
                 documents.append(id_.as_py())
-                texts.append(text.as_py() or "")
-                chars += len(texts[-1])
-                if chars >= CHUNK_CHARS:
-                    packed += [p + end for p in _encoder(path).encode(texts)]
-                    texts, chars = [], 0
-                    waiting = sum(map(len, packed)) // 4
-                    if waiting >= SHARD_TOKENS:
-                        yield close()
-            packed += [p + end for p in _encoder(path).encode(texts)]
+                packed.append(encode(text.as_py() or "") + end)
+                waiting += len(packed[-1]) // 4
+                if waiting >= SHARD_TOKENS:
+                    yield close()
+                    waiting = 0
         if documents:
             yield close()
     return write
@@ -260,9 +258,9 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_tok
 
 
 def _per_shard(shards: DataFrame, folder: str, read, schema: str) -> DataFrame:
+    """Apply a function of (shard row, file content) that yields record batches."""
     folder = _located(shards.sparkSession, folder)
 
-    """Apply a function of (shard row, file content) that yields record batches."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = _store(folder)
         for batch in batches:
