@@ -4,9 +4,10 @@ Every test item is cut into phrases: each run of `width` consecutive words, or
 the whole item when it is shorter. The index holds postings (word, document,
 position). A phrase is looked up from its rarest word: each posting of that
 word, moved back by the word's offset in the phrase, is a place where the phrase
-could begin; the second rarest word must stand at its own offset there, and what
-is left is compared word by word. Only the postings of rarest words are ever
-joined, so frequent words cost nothing.
+could begin; the second rarest word must have a posting at its own offset from
+there. The places that both lists agree on are then compared word by word with
+the document. Only words that are among the two rarest of some phrase are indexed,
+so frequent words cost nothing.
 
 Words are runs of ASCII letters, digits and all non-ASCII characters; ASCII
 letters compare in lower case. Null texts have no words, match nothing and stay
@@ -44,10 +45,10 @@ def test_phrases(items: DataFrame, item: str, text: str, width: int) -> DataFram
     return cut.select("item", F.array_join("phrase_words", " ").alias("phrase"), "phrase_words").distinct()
 
 
-def _postings(documents: DataFrame) -> DataFrame:
-    """(id, words, at, word): one row per word of each document, positions from 1."""
-    return documents.select("id", "words", F.posexplode("words").alias("at", "word")).withColumn(
-        "at", F.col("at") + 1)
+def _postings(documents: DataFrame, terms: DataFrame) -> DataFrame:
+    """(word, id, at): the places of the terms (word) in each document, positions from 1."""
+    places = documents.select("id", F.posexplode("words").alias("at", "word"))
+    return places.join(broadcast_if_small(terms), "word").select("word", "id", (F.col("at") + 1).alias("at"))
 
 
 def _rarest(phrases: DataFrame, documents: DataFrame, folder: str) -> DataFrame:
@@ -56,8 +57,7 @@ def _rarest(phrases: DataFrame, documents: DataFrame, folder: str) -> DataFrame:
     Rarity is the number of postings in all documents.
     """
     terms = save(phrases.select(F.explode("phrase_words").alias("word")).distinct(), f"{folder}/terms")
-    counted = (_postings(documents).join(broadcast_if_small(terms), "word")
-               .groupBy("word").agg(F.count("*").alias("postings")))
+    counted = _postings(documents, terms).groupBy("word").agg(F.count("*").alias("postings"))
     counted = save(counted, f"{folder}/term-counts")
     placed = phrases.select("phrase", F.posexplode("phrase_words").alias("offset", "word"))
     ranked = placed.join(counted, "word", "left").groupBy("phrase").agg(F.array_sort(F.collect_list(
@@ -67,14 +67,35 @@ def _rarest(phrases: DataFrame, documents: DataFrame, folder: str) -> DataFrame:
         F.coalesce(F.get("by_rarity", F.lit(1)), F.col("by_rarity")[0]).alias("second"))
 
 
+def _agreed(places: DataFrame, index: DataFrame) -> DataFrame:
+    """Where phrases could begin, by the postings of both their rarest words."""
+    begin = F.col("at") - F.col("offset")
+    begins = places.select("id", "phrase", begin.alias("start"), F.col("second.word").alias("word"),
+                           (begin + F.col("second.offset")).alias("at")).where("start >= 1")
+    return begins.join(index, ["id", "word", "at"]).select(
+        "id", "phrase", "start", F.size(F.split("phrase", " ")).alias("length"), F.lit(True).alias("exact"))
+
+
+def _agreed_within(places: DataFrame, index: DataFrame, reach: int) -> DataFrame:
+    """Neighbourhoods of phrases' rarest words that hold the second rarest word too."""
+    block = F.floor(F.col("at") / (reach + 1))
+    around = places.select("id", "phrase", F.col("second.word").alias("word"), F.col("at").alias("middle"),
+                           F.explode(F.array(block - 1, block, block + 1)).alias("block"))
+    met = around.join(index.withColumn("block", block), ["id", "word", "block"]).where(
+        F.abs(F.col("at") - F.col("middle")) <= reach)
+    low = F.greatest(F.lit(1), F.col("middle") - reach)
+    return met.select("id", "phrase", low.alias("start"), (F.col("middle") + reach - low + 1).alias("length"),
+                      F.lit(False).alias("exact")).distinct()
+
+
 def phrase_matches(documents: DataFrame, items: DataFrame, width: int = 13, id: str = "doc_id",
                    item: str = "item_id", text: str = "text", reach: int | None = None) -> DataFrame:
     """(id, start, length, phrase, item, exact): places where test phrases stand.
 
     Without `reach`, only exact phrases are found. With it, proximity matches are
     added: places where every word of a phrase lies within `reach` words of the
-    phrase's rarest one, in any order; `start` and `length` then bound that
-    neighbourhood.
+    phrase's rarest one, in another order or with others between; `start` and
+    `length` then bound that neighbourhood.
     """
     folder = work_dir(documents.sparkSession, "decontamination")
     texts = documents.select(F.col(id).alias("id"), words_of(F.col(text)).alias("words"))
@@ -83,23 +104,26 @@ def phrase_matches(documents: DataFrame, items: DataFrame, width: int = 13, id:
     lookups = save(_rarest(distinct, texts, folder).join(distinct, "phrase"), f"{folder}/lookups")
     passes = max(1, -(-lookups.count() // PHRASES_PER_PASS))
 
-    begin = F.col("at") - F.col("offset")
-    exact = ((begin >= 1)
-             & (F.get("words", begin - 1 + F.col("second.offset")) == F.col("second.word"))
-             & (F.slice("words", F.greatest(begin, F.lit(1)), F.size("phrase_words")) == F.col("phrase_words")))
+    keys = lookups.select(F.explode(F.array("word", "second.word")).alias("word")).distinct()
+    index = save(_postings(texts, save(keys, f"{folder}/keys")), f"{folder}/postings")
     found = []
     for part in range(passes):
         share = lookups.where(F.pmod(F.xxhash64("phrase"), F.lit(passes)) == part)
-        places = _postings(texts).join(F.broadcast(share), "word")
-        found.append(places.where(exact).select(
-            "id", begin.alias("start"), F.size("phrase_words").alias("length"), "phrase", F.lit(True).alias("exact")))
+        places = index.join(F.broadcast(share.drop("phrase_words")), "word")
+        found.append(_agreed(places, index))
         if reach is not None:
-            low = F.greatest(F.lit(1), F.col("at") - reach)
-            around = F.slice("words", low, F.col("at") + reach - low + 1)
-            near = (F.size(F.array_except("phrase_words", around)) == 0) & ~F.coalesce(exact, F.lit(False))
-            found.append(places.where(near).select(
-                "id", low.alias("start"), F.size(around).alias("length"), "phrase", F.lit(False).alias("exact")))
-    matches = save(reduce(DataFrame.union, found), f"{folder}/matches")
+            found.append(_agreed_within(places, index, reach))
+    places = save(reduce(DataFrame.union, found), f"{folder}/places")
+
+    # Taken apart from the texts again, each document's words are compared with all its places.
+    place = F.struct("phrase", "start", "length", "exact")
+    by_document = places.groupBy("id").agg(F.collect_set(place).alias("places"))
+    asked = texts.join(by_document, "id").select("id", "words", F.inline("places"))
+    stretch, wanted = F.slice("words", F.col("start"), F.col("length")), F.split("phrase", " ")
+    same = F.array_join(stretch, " ") == F.col("phrase")
+    holds = F.contains(F.concat(F.lit(" "), F.array_join(stretch, " "), F.lit(" ")), F.concat(F.lit(" "), "phrase", F.lit(" ")))
+    near = (F.size(F.array_except(wanted, stretch)) == 0) & ~holds
+    matches = save(asked.where(F.when(F.col("exact"), same).otherwise(near)).drop("words"), f"{folder}/matches")
     return matches.join(phrases.select("phrase", "item"), "phrase").select(
         F.col("id").alias(id), "start", "length", "phrase", F.col("item").alias(item), "exact")
 

@@ -50,7 +50,8 @@ def test_empty_tables(spark):
 
 
 def test_proximity_finds_words_in_another_order(spark):
-    docs = spark.createDataFrame([(1, "x red fox the runs x"), (2, "red x x x x x x x fox runs the")], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, "x red fox the runs x"), (2, "red x x x x x x x fox runs the"),
+                                  (3, "x the red fox runs")], "doc_id long, text string")
     items = spark.createDataFrame([(5, "the red fox runs")], "item_id long, text string")
-    assert phrase_matches(docs, items, 4).count() == 0
-    assert {(r.doc_id, r.exact) for r in phrase_matches(docs, items, 4, reach=4).collect()} == {(1, False)}
+    assert [(r.doc_id, r.start, r.length) for r in phrase_matches(docs, items, 4).collect()] == [(3, 2, 4)]
+    assert {(r.doc_id, r.exact) for r in phrase_matches(docs, items, 4, reach=4).collect()} == {(1, False), (3, True)}
