@@ -149,3 +149,11 @@ def test_pipeline_stages_keep_clean_documents(spark, odd):
     assert len({900_001, 900_002} & one) <= 1
     clean = left("benchmark decontamination")
     assert 900_003 not in clean and {900_004, 900_005} <= clean
+
+
+def test_documents_without_an_id_stay_when_near_copies_go(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text), (2, text + " end"), (3, "other words"), (None, text), (4, None)],
+                                 "doc_id long, text string")
+    left = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
+    assert sorted(r.doc_id or 0 for r in left) == [0, 1, 3, 4]
