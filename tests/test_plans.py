@@ -3,8 +3,12 @@
 import datetime as dt
 import re
 
+from pyspark.sql import functions as F
+
+from periodshift.functions.dates import period_bounds
 from periodshift.plans import checks, history, weekly
 from periodshift.plans.requests import movement_for_requests, requests_frame
+from periodshift.schemas import ACTIVITY_SCHEMA
 from periodshift.sources.tables import read_activity
 
 
@@ -57,6 +61,19 @@ def test_triggered_runs_join_a_broadcast_request_table(spark, sf001):
     assert "BroadcastHashJoin" in plan and plan.count("FileScan parquet") == 1
 
 
+def test_activity_is_added_up_before_it_meets_overlapping_requests(spark):
+    rows = [(1 + n % 3, None if n % 3 == 2 else f"P{n % 2}", n % 5, f"A{n % 4}", dt.date(2025, 12, 1) + dt.timedelta(days=n % 28),
+             float(n % 7), float(n % 2), 2.0, 50.0, 80.0, 0.0, dt.datetime(2025, 12, 30)) for n in range(200)]
+    activity = spark.createDataFrame(rows, ACTIVITY_SCHEMA)
+    asked = [(dt.date(2025, 12, 29), 7), (dt.date(2025, 12, 26), 7), (dt.date(2025, 12, 29), 14)]
+    movement = movement_for_requests(activity, requests_frame(spark, asked))
+    assert "Aggregate" in _plan(movement).split("BroadcastHashJoin [_span", 1)[1]
+    for as_of, days in asked:
+        one = movement.where((F.col("as_of") == F.lit(as_of)) & (F.col("period_days") == days))
+        alone = weekly.movement_of(activity, period_bounds(as_of, days))
+        assert sorted(map(repr, one.select(alone.columns).collect())) == sorted(map(repr, alone.collect()))
+
+
 def test_payload_reads_the_history_once_for_its_counts(spark, sf001):
     plan = _plan(weekly.report_payload(spark, sf001))
     # One scan for the two periods, one for the all-time counts.
