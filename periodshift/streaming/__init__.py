@@ -4,9 +4,9 @@ Built from Structured Streaming's own operators, each restart-safe through
 its checkpoint in the shared folder:
 
 * the Parquet file sink, exactly once, for ingested rows and alerts;
-* ``dropDuplicates`` state for exact distinct counts: each distinct value
-  is emitted once, and counting the emitted values gives the exact count
-  (a streaming aggregation cannot count distinct);
+* a table of the distinct values seen, for exact distinct counts: each batch
+  adds the values that earlier ones lack, and counting them gives the exact
+  count (a streaming aggregation cannot count distinct);
 * an update-mode aggregation for the other metrics, whose changed groups
   are written per micro-batch to a changelog with dynamic partition
   overwrite, so a replayed batch replaces its own rows.
